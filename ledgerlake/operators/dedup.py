@@ -12,13 +12,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-LATEST_INGEST: tuple[Column, ...] = (F.col("_ingested_at").desc_nulls_last(), F.col("_source_file").desc_nulls_last())
+def latest_ingest() -> tuple[Column, ...]:
+    """Order of versions: latest ingestion first, then the later file name."""
+    return (F.col("_ingested_at").desc_nulls_last(), F.col("_source_file").desc_nulls_last())
 
 
 def rank_latest(
     df: DataFrame,
     keys: Sequence[str | Column],
-    order: Sequence[Column] = LATEST_INGEST,
+    order: Sequence[Column] | None = None,
     name: str = "_rn",
     spread_nulls: bool = False,
 ) -> DataFrame:
@@ -27,11 +29,11 @@ def rank_latest(
     if spread_nulls and len(parts) == 1:
         spread = F.when(parts[0].isNull(), F.xxhash64(*[F.col(c) for c in df.columns]))
         parts = [parts[0], spread]
-    w = Window.partitionBy(*parts).orderBy(*order)
+    w = Window.partitionBy(*parts).orderBy(*(order if order is not None else latest_ingest()))
     return df.withColumn(name, F.row_number().over(w))
 
 
-def keep_latest(df: DataFrame, keys: Sequence[str | Column], order: Sequence[Column] = LATEST_INGEST) -> DataFrame:
+def keep_latest(df: DataFrame, keys: Sequence[str | Column], order: Sequence[Column] | None = None) -> DataFrame:
     """Keep only the newest row of each key (NULL keys form one group)."""
     return rank_latest(df, keys, order, "_keep_rn").where(F.col("_keep_rn") == 1).drop("_keep_rn")
 

@@ -11,7 +11,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlake.operators.dedup import LATEST_INGEST
+from ledgerlake.operators.dedup import latest_ingest
 from ledgerlake.plans.vocab import DEFAULT_CALENDAR, Calendar
 
 c = F.col
@@ -43,13 +43,14 @@ CASE_READ_COLUMNS = (
     "claimed_currency", "complaint_description", "closed_at", "resolved", "resolution_code", "csat",
 )
 
-# Read models with their subject and physical order, used for clustered writes.
+# Read models with their subject and the column sorted newest-first inside each subject, used for
+# clustered writes.
 CLUSTERING = {
-    "customer_profile": ("customer_id", ()),
-    "customer_products": ("customer_id", (c("opening_date").desc_nulls_last(),)),
-    "customer_transactions": ("customer_id", (c("transaction_ts").desc_nulls_last(),)),
-    "customer_cases": ("customer_id", (c("opened_at").desc_nulls_last(),)),
-    "customer_digital_summary": ("customer_id", ()),
+    "customer_profile": ("customer_id", None),
+    "customer_products": ("customer_id", "opening_date"),
+    "customer_transactions": ("customer_id", "transaction_ts"),
+    "customer_cases": ("customer_id", "opened_at"),
+    "customer_digital_summary": ("customer_id", None),
 }
 
 
@@ -183,5 +184,5 @@ def digital_events_daily(events: DataFrame, approximate: bool = False, rsd: floa
 
 def latest_customer_rows(customers: DataFrame) -> DataFrame:
     """One valid row per customer id: the latest by last update, then by ingestion."""
-    w = Window.partitionBy("customer_id").orderBy(c("last_updated").desc_nulls_last(), *LATEST_INGEST)
+    w = Window.partitionBy("customer_id").orderBy(c("last_updated").desc_nulls_last(), *latest_ingest())
     return customers.withColumn("_r", F.row_number().over(w)).where("_r = 1").drop("_r")

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.functions import typing as T
-from ledgerlake.operators.dedup import LATEST_INGEST, rank_latest, shared_value_flag
+from ledgerlake.operators.dedup import latest_ingest, rank_latest, shared_value_flag
 from ledgerlake.operators.fx import fx_normalize
 from ledgerlake.operators.links import orphan, with_member
 from ledgerlake.operators.quarantine import REASON, valid
@@ -52,7 +52,7 @@ def _finish(typed: DataFrame, rules: list[tuple[str, Column]], drop: tuple[str,
 def _rank(raw: DataFrame, key: str, per_delivery: bool) -> DataFrame:
     """Rank versions of each raw key; per delivery, versions only compete inside one ingestion."""
     keys = ["_ingested_at", key] if per_delivery else [key]
-    return rank_latest(raw, keys, LATEST_INGEST, spread_nulls=not per_delivery)
+    return rank_latest(raw, keys, latest_ingest(), spread_nulls=not per_delivery)
 
 
 # ---------------------------------------------------------------- dimensions
@@ -61,7 +61,7 @@ def _rank(raw: DataFrame, key: str, per_delivery: bool) -> DataFrame:
 def check_customers(raw: DataFrame, cal: Calendar = DEFAULT_CALENDAR) -> DataFrame:
     """One row per raw customer id: the latest by last update (NULL last), then by ingestion."""
     last = T.to_ts("last_updated")
-    ranked = rank_latest(raw, ["customer_id"], (last.desc_nulls_last(), *LATEST_INGEST))
+    ranked = rank_latest(raw, ["customer_id"], (last.desc_nulls_last(), *latest_ingest()))
     typed = ranked.where(c("_rn") == 1).select(
         T.key("customer_id").alias("customer_id"),
         c("document_number"),
@@ -113,11 +113,11 @@ def check_customers(raw: DataFrame, cal: Calendar = DEFAULT_CALENDAR) -> DataFra
 def check_products(raw: DataFrame, valid_customers: DataFrame, cal: Calendar = DEFAULT_CALENDAR) -> DataFrame:
     """Every raw product row, ranked by id and, separately, by product number."""
     last = T.to_ts("last_updated")
-    ranked = rank_latest(raw, ["product_id"], (last.desc_nulls_last(), *LATEST_INGEST), "_rn_id", spread_nulls=True)
+    ranked = rank_latest(raw, ["product_id"], (last.desc_nulls_last(), *latest_ingest()), "_rn_id", spread_nulls=True)
     ranked = rank_latest(
         ranked,
         ["product_number"],
-        (last.desc_nulls_last(), c("product_id").asc_nulls_last(), *LATEST_INGEST),
+        (last.desc_nulls_last(), c("product_id").asc_nulls_last(), *latest_ingest()),
         "_rn_number",
         spread_nulls=True,
     )
