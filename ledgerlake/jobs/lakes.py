@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 from ledgerlake.plans.lake import BankLake
@@ -16,3 +19,18 @@ def lake(spark: SparkSession, raw_dir: str) -> BankLake:
         found = BankLake(spark, raw_dir.rstrip("/"))
         _LAKES[k] = found
     return found
+
+
+@contextmanager
+def using(spark: SparkSession, raw_dir: str, built: BankLake) -> Iterator[BankLake]:
+    """Within the block, jobs over ``raw_dir`` read ``built`` (for example the written silver tables)."""
+    k = (id(spark), raw_dir.rstrip("/"))
+    before = _LAKES.get(k)
+    _LAKES[k] = built
+    try:
+        yield built
+    finally:
+        if before is None:
+            _LAKES.pop(k, None)
+        else:
+            _LAKES[k] = before

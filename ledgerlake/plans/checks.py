@@ -257,3 +257,17 @@ def null_counts(table: str, df: DataFrame, columns: list[str] | None = None) ->
 
 def check_not_null(declared: list[tuple[str, DataFrame, list[str]]]) -> DataFrame:
     return _union([null_counts(t, df, cols) for t, df, cols in declared]).where(c("n") > 0)
+
+
+def check_not_null(declared: list[tuple[str, DataFrame, tuple[str, ...]]]) -> DataFrame:
+    """NULL counts of columns declared never-NULL, one aggregate pass per table; only failing pairs.
+
+    Only SQL NULL counts (an empty string is a value) and repeated rows count each time.
+    """
+    parts = []
+    for table, df, cols in declared:
+        counts = df.agg(*[F.count_if(c(k).isNull()).alias(k) for k in cols])
+        stacked = counts.select(F.explode(F.array(*[
+            F.struct(F.lit(k).alias("column_name"), c(k).alias("n")) for k in cols])).alias("p"))
+        parts.append(stacked.select(F.lit(table).alias("table_name"), "p.column_name", "p.n").where(c("n") > 0))
+    return _union(parts)

@@ -186,3 +186,30 @@ def latest_customer_rows(customers: DataFrame) -> DataFrame:
     """One valid row per customer id: the latest by last update, then by ingestion."""
     w = Window.partitionBy("customer_id").orderBy(c("last_updated").desc_nulls_last(), *latest_ingest())
     return customers.withColumn("_r", F.row_number().over(w)).where("_r = 1").drop("_r")
+
+
+# Activity counts taken from the case sample's child tables; zero for cases outside the sample.
+SAMPLE_ACTIVITY_COUNTS = (
+    "n_turns", "n_customer_turns", "n_tool_calls", "n_human_only_calls", "n_approvals", "n_copilot_queries",
+    "n_identity_checks",
+)
+
+
+def case_facts(cases: DataFrame, customers: DataFrame, closes: DataFrame, pseudonym) -> DataFrame:
+    """One pseudonymised analytical row per canonical case: context, the customer's country and segment, close.
+
+    ``pseudonym`` maps a customer-id column to its keyed pseudonym column. The customer id itself
+    is not returned. Cases outside the case sample have zero activity counts and no replay rank.
+    """
+    cust = latest_customer_rows(customers).select(c("customer_id").alias("_cid"), "country_iso2", "segment")
+    cc = closes.select(c("case_id").alias("_ccid"), "closed_at", "resolved", "resolution_code", "csat")
+    j = cases.join(cust, c("customer_id") == c("_cid"), "left").join(cc, c("case_id") == c("_ccid"), "left")
+    zero = F.lit(0).cast("bigint")
+    return j.select(
+        pseudonym(c("customer_id")).alias("customer_pseudo"),
+        "case_id", "source_system", "opened_at", "channel", "origin", "topic", "priority", "language",
+        "country_iso2", "segment", "closed_at", "resolved", "resolution_code", "csat",
+        *[zero.alias(n) for n in SAMPLE_ACTIVITY_COUNTS],
+        F.lit(None).cast("bigint").alias("replay_rank"),
+        F.lit(None).cast("string").alias("split"),
+    )
