@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerlake.jobs import cases, marts
 from ledgerlake.jobs.lakes import lake
 from ledgerlake.plans import checks as Q
-from ledgerlake.plans.contracts import SILVER_CUSTOMERS, SILVER_CUSTOMERS_NOT_NULL
+from ledgerlake.plans.contracts import SILVER_CUSTOMERS, SILVER_CUSTOMERS_NOT_NULL, EntitySpec, validate
 
 RAW_TABLES = (
     "bank_customers", "bank_products", "bank_transactions", "bank_complaints", "contact_interactions",
@@ -134,3 +134,28 @@ def check_flag_rate(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def check_functional_dependency(spark: SparkSession, raw_dir: str) -> DataFrame:
     return Q.check_functional_dependency(lake(spark, raw_dir).digital_events_valid)
+
+
+# Entity specs of the published read models.
+ENTITY_SPECS = {
+    "customer_profile": EntitySpec("customer", ("customer_id", "country_iso2", "customer_status"), {
+        "customer_status": ("Active", "Inactive", "Suspended", "Closed"), "country_iso2": ("MX", "CO", "AR"),
+        "segment": ("Basic", "Plus", "Premium", "Student")}),
+    "customer_transactions": EntitySpec("transaction", ("transaction_id", "customer_id", "transaction_ts", "amount",
+                                                        "currency"), {
+        "currency": ("USD", "COP", "ARS"), "transaction_status": ("approved", "declined", "pending", "reversed"),
+        "amount_usd_source": ("reported", "derived_identity", "derived_fx")}),
+    "customer_cases": EntitySpec("case", ("case_id", "source_system", "opened_at", "channel"), {
+        "source_system": ("bank_complaints", "bank_interactions", "sample")}),
+}
+
+
+def contract_validate(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Validate the published read models against their entity specs."""
+    models = {
+        "customer_profile": marts.customer_profile(spark, raw_dir),
+        "customer_transactions": marts.customer_transactions(spark, raw_dir),
+        "customer_cases": cases.customer_cases(spark, raw_dir),
+    }
+    parts = [validate(models[name], spec) for name, spec in ENTITY_SPECS.items()]
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])

@@ -2,6 +2,12 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass, field
+from functools import reduce
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
 # Columns of the checked customer table, in order, with their Spark types.
 SILVER_CUSTOMERS = [
     ("customer_id", "string"), ("document_number", "string"), ("document_type", "string"),
@@ -22,3 +28,43 @@ SILVER_CUSTOMERS_NOT_NULL = ("customer_id",)
 
 class ContractViolation(Exception):
     """Raised instead of writing a table that breaks its declared contract."""
+
+
+@dataclass(frozen=True)
+class EntitySpec:
+    """What an entity table must hold: required columns (present and never NULL) and value domains."""
+
+    entity: str
+    required: tuple[str, ...]
+    domains: dict[str, tuple[str, ...]] = field(default_factory=dict)
+
+
+def validate(df: DataFrame, spec: EntitySpec) -> DataFrame:
+    """(entity, problem, column_name, value, n): absent required columns, NULLs in required columns, out-of-domain values.
+
+    Column presence is read from the schema; the NULL and domain counts come from one aggregate
+    pass over the table whatever the number of columns. An empty result means the table conforms.
+    """
+    spark = df.sparkSession
+    schema = "entity string, problem string, column_name string, value string, n bigint"
+    present = set(df.columns)
+    absent = [(spec.entity, "absent_required_column", col, None, None) for col in spec.required if col not in present]
+    parts = [spark.createDataFrame(absent, schema)]
+    required = [col for col in spec.required if col in present]
+    if required:
+        nulls = df.agg(*[F.count_if(F.col(col).isNull()).alias(col) for col in required])
+        parts.append(nulls.select(F.explode(F.array(*[
+            F.struct(F.lit(col).alias("column_name"), F.col(col).alias("n")) for col in required])).alias("p"))
+            .where(F.col("p.n") > 0)
+            .select(F.lit(spec.entity).alias("entity"), F.lit("null_in_required_column").alias("problem"),
+                    "p.column_name", F.lit(None).cast("string").alias("value"), "p.n"))
+    domains = {col: vals for col, vals in spec.domains.items() if col in present}
+    if domains:
+        flagged = [F.when(F.col(col).isNotNull() & ~F.col(col).isin(*vals),
+                          F.struct(F.lit(col).alias("column_name"), F.col(col).cast("string").alias("value")))
+                   for col, vals in domains.items()]
+        bad = df.select(F.explode(F.array(*flagged)).alias("v")).where(F.col("v").isNotNull())
+        parts.append(bad.groupBy("v.column_name", "v.value").agg(F.count(F.lit(1)).alias("n")).select(
+            F.lit(spec.entity).alias("entity"), F.lit("value_outside_domain").alias("problem"), "column_name",
+            "value", "n"))
+    return reduce(lambda a, b: a.unionByName(b), parts)
