@@ -159,11 +159,14 @@ def campaign_performance_monthly(sends: DataFrame, campaigns: DataFrame) -> Data
     )
 
 
-def digital_events_daily(events: DataFrame, approximate: bool = False, rsd: float = 0.01) -> DataFrame:
+def digital_events_daily(events: DataFrame, approximate: bool = False, rsd: float = 0.02) -> DataFrame:
     """Daily activity by channel, category and type.
 
     The exact form counts distinct sessions and customers exactly; the approximate form uses
     HyperLogLog++ sketches of fixed size per group, so its memory does not grow with the events.
+    ``rsd`` 0.02 gives 2^13 registers per sketch: about 2% relative error, and linear counting
+    keeps counts below a hundred within one. Each halving of ``rsd`` quadruples the sketch, and
+    with tens of thousands of groups per task the aggregation buffers then spill.
     """
     if approximate:
         sessions = F.approx_count_distinct("session_id", rsd)
