@@ -88,3 +88,24 @@ def test_session_backfill_fills_only_from_single_customer_sessions(spark, small_
     derived = ev.where(F.col("customer_id_source") == "derived_from_session")
     assert derived.where(F.col("customer_id").isNotNull() | F.col("customer_id_resolved").isNull()).count() == 0
     assert ev.where(F.col("customer_id").isNotNull() & (F.col("customer_id") != F.col("customer_id_resolved"))).count() == 0
+
+
+def test_approximate_daily_mart_stays_within_its_bound(spark, small_dir):
+    from pyspark.sql import functions as F
+
+    from ledgerlake.jobs import marts
+
+    keys = ["event_day", "channel", "event_category", "event_type"]
+    exact = marts.digital_events_daily(spark, small_dir).alias("e")
+    approx = marts.digital_events_daily_approx(spark, small_dir).alias("a")
+    j = exact.join(approx, keys, "full")
+    assert j.where(F.col("e.events").isNull() | F.col("a.events").isNull()).count() == 0
+    for m in ("sessions", "identified_customers"):
+        gap = F.abs(F.col(f"a.{m}") - F.col(f"e.{m}"))
+        r = j.agg(F.count(F.lit(1)).alias("n"),
+                  F.count_if((F.col(f"e.{m}") < 100) & (gap > 1)).alias("small_off"),
+                  F.count_if(gap > F.greatest(F.lit(1.0), 0.05 * F.col(f"e.{m}"))).alias("far"),
+                  F.count_if(F.col(f"a.{m}") < 0).alias("negative")).first()
+        assert r["small_off"] == 0 and r["negative"] == 0 and r["far"] <= 0.05 * r["n"]
+    exact_cols = ["events", "anonymous_events", "events_with_derived_customer", "event_value", "avg_duration_seconds"]
+    assert j.where(" or ".join(f"not (e.{x} <=> a.{x})" for x in exact_cols)).count() == 0
