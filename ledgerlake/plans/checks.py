@@ -8,6 +8,8 @@ partial-aggregation row per task rather than a skewed join partition.
 
 from __future__ import annotations
 
+from pathlib import Path
+
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -271,3 +273,7 @@ def check_not_null(declared: list[tuple[str, DataFrame, tuple[str, ...]]]) -> Da
             F.struct(F.lit(k).alias("column_name"), c(k).alias("n")) for k in cols])).alias("p"))
         parts.append(stacked.select(F.lit(table).alias("table_name"), "p.column_name", "p.n").where(c("n") > 0))
     return _union(parts)
+
+
+# Reference SQL of ``check_raw_duplicates`` over the raw tables registered as views, for testing.
+RAW_KEY_DUPLICATES_SQL = Path(__file__).with_name("raw_key_duplicates.sql").read_text(encoding="utf-8")

@@ -6,6 +6,8 @@ side in a single ``agg`` and unpivoted afterwards, so adding a column never adds
 
 from __future__ import annotations
 
+from pathlib import Path
+
 from functools import reduce
 
 from pyspark.sql import DataFrame, Window
@@ -162,3 +164,7 @@ def schema_drift_report(raws: dict[str, DataFrame]) -> DataFrame:
         ).select(F.lit(t).alias("table_name"), "schema_hash", "files", "rows", "first_ingested_at", "last_ingested_at")
         for t, df in raws.items()
     ])
+
+
+# Reference SQL of ``schema_drift_report`` over the raw tables registered as views, for testing.
+RAW_SCHEMA_FINGERPRINTS_SQL = Path(__file__).with_name("raw_schema_fingerprints.sql").read_text(encoding="utf-8")
