@@ -5,12 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerlake.operators.sizing import broadcast_if_bounded
+
+# Rates per (day, currency) broadcast to the facts; a century of days for dozens of currencies.
+MAX_BROADCAST_RATES = 2_000_000
+
 
 def usd_rates(rates: DataFrame) -> DataFrame:
     """One rate to USD per (day, source currency): the most recently ingested row wins.
 
-    The table has at most one row per calendar day and currency pair, so its size is bounded by
-    the calendar, not by the data volume; it is safe to broadcast.
+    The table has at most one row per calendar day and currency, so its size follows the calendar,
+    not the data volume; the join still checks it against ``MAX_BROADCAST_RATES`` before
+    broadcasting it.
     """
     w = Window.partitionBy("rate_date", "source_currency").orderBy(
         F.col("_ingested_at").desc(), F.col("_source_file").desc(), F.col("exchange_rate").desc()
@@ -38,7 +44,7 @@ def fx_normalize(
     amount times the same-day rate, rounded to cents; unavailable: no value. There is no fallback to
     an earlier day's rate.
     """
-    fx = F.broadcast(usd_rates(rates))
+    fx = broadcast_if_bounded(usd_rates(rates), MAX_BROADCAST_RATES)
     joined = df.join(fx, (F.col(day) == F.col("_fx_date")) & (F.col(currency) == F.col("_fx_cur")), "left")
     converted = F.round(F.col(amount) * F.col("_fx_rate"), 2).cast("decimal(15,2)")
     usd = (

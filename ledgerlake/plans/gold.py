@@ -12,10 +12,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.operators.dedup import latest_ingest
+from ledgerlake.operators.sizing import broadcast_if_bounded
 from ledgerlake.plans.vocab import DEFAULT_CALENDAR, Calendar
 
 c = F.col
 
+# Campaign rows broadcast to the sends; beyond this the planner chooses the join.
+MAX_BROADCAST_CAMPAIGNS = 1_000_000
+
 PROFILE_COLUMNS = (
     "customer_id", "document_type", "document_number", "first_name", "last_name", "date_of_birth", "gender",
     "email", "mobile_phone", "landline_phone", "address", "city", "state", "country_iso2", "postal_code",
@@ -139,9 +143,10 @@ def contact_reasons_monthly(interactions: DataFrame, customers: DataFrame) -> Da
 
 
 def campaign_performance_monthly(sends: DataFrame, campaigns: DataFrame) -> DataFrame:
-    """Campaigns are a small dimension of bounded size, so they are broadcast."""
-    cp = F.broadcast(
-        campaigns.select(c("campaign_id").alias("_cp"), "campaign_name", "campaign_type", "campaign_objective")
+    """Monthly funnel per campaign and channel; campaigns are broadcast when their count is within bound."""
+    cp = broadcast_if_bounded(
+        campaigns.select(c("campaign_id").alias("_cp"), "campaign_name", "campaign_type", "campaign_objective"),
+        MAX_BROADCAST_CAMPAIGNS,
     )
     j = sends.join(cp, c("campaign_id") == c("_cp"), "inner")
     keys = [_month("send_ts"), "campaign_id", "campaign_name", "campaign_type", "campaign_objective", "send_channel"]

@@ -13,9 +13,14 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerlake.operators.sizing import broadcast_if_bounded
+
 from ledgerlake.functions.masking import PLACEHOLDER_PATTERN
 
 c = F.col
+# Null-policy rows broadcast to the profiles (one per declared column).
+MAX_POLICY_ROWS = 100_000
+
 LINEAGE = ("_batch_id", "_source_file", "_ingested_at", "_source_etag", "_schema_hash")
 
 
@@ -44,9 +49,9 @@ def null_profile(tables: dict[str, DataFrame]) -> DataFrame:
 def dq_null_profile(profile: DataFrame, policy: DataFrame) -> DataFrame:
     """NULL profile with percentage and the declared meaning of the NULLs (NULL when undeclared).
 
-    The policy is a fixed table of about a hundred rows, so it is broadcast.
+    The policy holds about a hundred rows; it is broadcast after its count is checked.
     """
-    j = profile.join(F.broadcast(policy), ["table_name", "column_name"], "left")
+    j = profile.join(broadcast_if_bounded(policy, MAX_POLICY_ROWS), ["table_name", "column_name"], "left")
     pct = F.when(c("total_rows") > 0, F.round(100.0 * c("null_rows") / c("total_rows"), 2))
     return j.select("table_name", "column_name", "total_rows", "null_rows", pct.alias("null_pct"), "null_type")
 
@@ -57,7 +62,7 @@ def null_policy_derive(profile: DataFrame, policy: DataFrame) -> DataFrame:
     Rules for columns without NULLs are left out; the result is the policy a build should apply.
     """
     holding = profile.where(c("null_rows") > 0).select("table_name", "column_name", "null_rows")
-    j = holding.join(F.broadcast(policy), ["table_name", "column_name"], "left")
+    j = holding.join(broadcast_if_bounded(policy, MAX_POLICY_ROWS), ["table_name", "column_name"], "left")
     return j.select(
         "table_name", "column_name", "null_type", "null_rows",
         F.when(c("null_type").isNull(), F.lit("missing_rule")).otherwise(F.lit("kept")).alias("status"),
@@ -124,7 +129,7 @@ def join_coverage(interactions: DataFrame, transcripts: DataFrame) -> DataFrame:
     pairs = j.groupBy("has_transcript", c("_nt").isNotNull().alias("transcript_found")).agg(
         F.count(F.lit(1)).alias("interactions"))
     most = per.agg(F.coalesce(F.max("_nt"), F.lit(0)).cast("bigint").alias("max_transcripts_per_interaction"))
-    # attach the one-row maximum to every pair
+    # attach the maximum to every pair: a global aggregate has exactly one row
     scalar = F.broadcast(most.withColumn("_one", F.lit(1)))
     return pairs.withColumn("_one", F.lit(1)).join(scalar, "_one").drop("_one")
 
