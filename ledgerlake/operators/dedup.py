@@ -39,5 +39,14 @@ def keep_latest(df: DataFrame, keys: Sequence[str | Column], order: Sequence[Col
 
 
 def shared_value_flag(df: DataFrame, column: str, name: str) -> DataFrame:
-    """True where another row shares the value of ``column``; NULLs form one group."""
-    return df.withColumn(name, F.count(F.lit(1)).over(Window.partitionBy(F.col(column))) > 1)
+    """True where another row shares the value of ``column``; NULLs form one group.
+
+    Rows per value come from an aggregate, combined map-side so that a value held by a large
+    share of the rows (or the NULL group) costs one partial row per task, and are joined back on a
+    null-safe key: adaptive execution broadcasts the counts when they are small and otherwise
+    splits a skewed partition of the rows across several tasks.
+    """
+    v = F.col(column)
+    counts = df.groupBy(v.alias("_sv")).agg(F.count(F.lit(1)).alias("_sn"))
+    joined = df.join(counts, v.eqNullSafe(F.col("_sv")), "left")
+    return joined.withColumn(name, F.col("_sn") > 1).drop("_sv", "_sn")

@@ -109,3 +109,14 @@ def test_approximate_daily_mart_stays_within_its_bound(spark, small_dir):
         assert r["small_off"] == 0 and r["negative"] == 0 and r["far"] <= 0.05 * r["n"]
     exact_cols = ["events", "anonymous_events", "events_with_derived_customer", "event_value", "avg_duration_seconds"]
     assert j.where(" or ".join(f"not (e.{x} <=> a.{x})" for x in exact_cols)).count() == 0
+
+
+def test_shared_value_flag_counts_nulls_as_one_group(spark):
+    from ledgerlake.operators.dedup import shared_value_flag
+
+    df = spark.createDataFrame([(1, "a"), (2, "a"), (3, None), (4, None), (5, "b"), (6, " a"), (7, "c"), (7, "c")],
+                               "id int, v string")
+    got = sorted((r["id"], r["f"]) for r in shared_value_flag(df, "v", "f").collect())
+    assert got == [(1, True), (2, True), (3, True), (4, True), (5, False), (6, False), (7, True), (7, True)]
+    single_null = spark.createDataFrame([(1, None), (2, "x")], "id int, v string")
+    assert [r["f"] for r in shared_value_flag(single_null, "v", "f").orderBy("id").collect()] == [False, False]
