@@ -276,3 +276,6 @@ def check_not_null(declared: list[tuple[str, DataFrame, tuple[str, ...]]]) -> Da
 
 # Reference SQL of ``check_raw_duplicates`` over the raw tables registered as views, for testing.
 RAW_KEY_DUPLICATES_SQL = Path(__file__).with_name("raw_key_duplicates.sql").read_text(encoding="utf-8")
+
+# Reference SQL of ``check_calendar_complete`` over fx_daily_rates registered as a view, for testing.
+EXCHANGE_RATE_CALENDAR_SQL = Path(__file__).with_name("exchange_rate_calendar.sql").read_text(encoding="utf-8")

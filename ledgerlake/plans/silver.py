@@ -9,6 +9,7 @@ delivered against their parent's valid keys.
 from __future__ import annotations
 
 import datetime as dt
+from pathlib import Path
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -604,3 +605,8 @@ __all__ = [
     "check_transactions", "check_interactions", "check_call_transcripts", "check_surveys",
     "check_campaign_sends", "check_digital_events", "valid",
 ]
+
+
+# Reference SQL over the raw tables registered as views, for testing the typed rates and campaigns.
+VALID_EXCHANGE_RATES_SQL = Path(__file__).with_name("valid_exchange_rates.sql").read_text(encoding="utf-8")
+TYPED_CAMPAIGNS_SQL = Path(__file__).with_name("typed_campaigns.sql").read_text(encoding="utf-8")

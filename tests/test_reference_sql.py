@@ -7,9 +7,10 @@ import os
 import duckdb
 import pytest
 
-from ledgerlake.jobs import checks, quality
-from ledgerlake.plans.checks import RAW_KEY_DUPLICATES_SQL
+from ledgerlake.jobs import checks, quality, silver
+from ledgerlake.plans.checks import EXCHANGE_RATE_CALENDAR_SQL, RAW_KEY_DUPLICATES_SQL
 from ledgerlake.plans.profiles import RAW_SCHEMA_FINGERPRINTS_SQL
+from ledgerlake.plans.silver import TYPED_CAMPAIGNS_SQL, VALID_EXCHANGE_RATES_SQL
 from ledgerlake.sources.bronze import RAW_TABLES
 
 
@@ -33,3 +34,15 @@ def test_schema_drift_matches_reference_sql(spark, request, folder):
     d = request.getfixturevalue(folder)
     got = sorted((tuple(r) for r in quality.schema_drift_report(spark, d).collect()), key=repr)
     assert got == _duckdb_rows(d, RAW_SCHEMA_FINGERPRINTS_SQL)
+
+
+@pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
+@pytest.mark.parametrize("job,sql", [
+    (silver.silver_exchange_rates, VALID_EXCHANGE_RATES_SQL),
+    (silver.silver_campaigns, TYPED_CAMPAIGNS_SQL),
+    (checks.check_calendar_complete, EXCHANGE_RATE_CALENDAR_SQL),
+], ids=["exchange_rates", "campaigns", "calendar"])
+def test_typed_rates_and_campaigns_match_reference_sql(spark, request, folder, job, sql):
+    d = request.getfixturevalue(folder)
+    got = sorted((tuple(r) for r in job(spark, d).collect()), key=repr)
+    assert got == _duckdb_rows(d, sql)
