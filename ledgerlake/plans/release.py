@@ -159,16 +159,40 @@ def read_release_table(spark: SparkSession, root: str, run_id: str, zone: str, n
 
 LOOKUP_COLUMNS = ("transaction_id", "customer_id", "product_id", "transaction_ts", "amount", "currency",
                   "amount_usd", "amount_usd_source", "transaction_status")
+# Subject lists up to this size are filtered with IN (pushed into the scan); longer ones by a semi join.
+MAX_IN_LIST = 1_000
 
 
-def customer_lookup(spark: SparkSession, root: str, customer_ids: list[str]) -> DataFrame:
-    """Restricted transactions of the given customers from the latest release, newest first per customer.
+def subject_read(spark: SparkSession, root: str, name: str, subjects: list[str] | DataFrame,
+                 zone: str | None = None) -> DataFrame:
+    """Rows of the given subjects from one table of the latest release, with its run id.
 
-    The id filter reaches the Parquet scan, where the clustered layout lets row-group statistics
-    skip everything but the customers asked for.
+    ``subjects`` is a short list of ids (an IN filter that reaches the Parquet scan, where the
+    clustered layout lets row-group statistics skip other subjects) or a DataFrame of ids in
+    its first column (a left semi join). Rows come ordered by subject, newest first, then by the
+    table's tie-break column.
     """
+    base = name.removeprefix("masked_")
+    if base not in CLUSTERING:
+        raise ValueError(f"{name} has no subject")
+    zone = zone or (MASKED if name.startswith("masked_") else RESTRICTED)
     run_id = latest_run_id(spark, root)
-    tx = read_release_table(spark, root, run_id, RESTRICTED, "customer_transactions")
-    return (tx.where(c("customer_id").isin(*customer_ids))
-            .select(F.lit(run_id).alias("run_id"), *LOOKUP_COLUMNS)
-            .orderBy("customer_id", c("transaction_ts").desc(), "transaction_id"))
+    df = read_release_table(spark, root, run_id, zone, name)
+    subject, newest = CLUSTERING[base]
+    if subject not in df.columns:
+        subject = "customer_pseudo"
+    if isinstance(subjects, DataFrame):
+        ids = subjects.select(subjects.columns[0]).withColumnRenamed(subjects.columns[0], subject)
+        picked = df.join(ids, subject, "left_semi")
+    elif len(subjects) <= MAX_IN_LIST:
+        picked = df.where(c(subject).isin(*subjects))
+    else:
+        picked = df.join(spark.createDataFrame([(x,) for x in subjects], f"{subject} string"), subject, "left_semi")
+    tie = TIE_BREAK.get(base)
+    order = [c(subject)] + ([c(newest).desc()] if newest else []) + ([c(tie)] if tie else [])
+    return picked.select(F.lit(run_id).alias("run_id"), *df.columns).orderBy(*order)
+
+
+def customer_lookup(spark: SparkSession, root: str, customer_ids: list[str]) -> DataFrame:
+    """Restricted transactions of the given customers from the latest release, newest first per customer."""
+    return subject_read(spark, root, "customer_transactions", customer_ids).select("run_id", *LOOKUP_COLUMNS)

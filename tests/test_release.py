@@ -78,3 +78,16 @@ def test_gate_verdict_and_stop(spark):
     assert rows["e"]["violations"] == 1 and not rows["e"]["passed"]
     with pytest.raises(GateFailed):
         quality_gate(spark, checks, stop_on_error=True)
+
+
+def test_subject_read_by_list_or_frame_returns_only_those_subjects(spark, scratch_dir):
+    rows = [("c1", "p1", "2026-01-01"), ("c1", "p2", "2026-02-01"), ("c2", "p3", "2026-01-05"), ("c3", "p4", None)]
+    products = spark.createDataFrame(rows, "customer_id string, product_id string, opening_date string")
+    R.publish(spark, {("restricted", "customer_products"): products.withColumn("opening_date", F.to_date("opening_date"))},
+              scratch_dir, "r1")
+    by_list = R.subject_read(spark, scratch_dir, "customer_products", ["c1", "c3"]).collect()
+    assert [(r["customer_id"], r["product_id"]) for r in by_list] == [("c1", "p2"), ("c1", "p1"), ("c3", "p4")]
+    assert {r["run_id"] for r in by_list} == {"r1"}
+    ids = spark.createDataFrame([("c2",), ("zz",)], "id string")
+    by_frame = R.subject_read(spark, scratch_dir, "customer_products", ids).collect()
+    assert [r["product_id"] for r in by_frame] == ["p3"]
