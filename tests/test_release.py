@@ -91,3 +91,19 @@ def test_subject_read_by_list_or_frame_returns_only_those_subjects(spark, scratc
     ids = spark.createDataFrame([("c2",), ("zz",)], "id string")
     by_frame = R.subject_read(spark, scratch_dir, "customer_products", ids).collect()
     assert [r["product_id"] for r in by_frame] == ["p3"]
+
+
+def test_full_build_on_odd_tables_obeys_counts_and_rebuilds_identically(spark, odd_dir, scratch_dir):
+    from ledgerlake.plans.build import BUILD_ORDER
+
+    first = release.silver_full_build(spark, odd_dir, f"{scratch_dir}/one").collect()
+    second = release.silver_full_build(spark, odd_dir, f"{scratch_dir}/two").collect()
+    assert [r["table_name"] for r in first] == [name for name, _ in BUILD_ORDER]
+    assert all(r["valid_rows"] + r["quarantined_rows"] == r["rows"] for r in first)
+    assert sorted(map(tuple, first)) == sorted(map(tuple, second))
+    for name in ("silver_customers", "silver_transactions", "digital_sessions"):
+        a = spark.read.parquet(f"{scratch_dir}/one/{name}")
+        b = spark.read.parquet(f"{scratch_dir}/two/{name}")
+        assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+    assert spark.table("silver_customers_valid").count() == next(
+        r["valid_rows"] for r in second if r["table_name"] == "silver_customers")
