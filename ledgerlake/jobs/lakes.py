@@ -1,4 +1,7 @@
-"""One :class:`BankLake` per session and raw folder, so that jobs share memoised plans."""
+"""One :class:`BankLake` per session and raw folder, so that jobs share memoised plans.
+
+When the session names a checkpoint directory, the shared lake checkpoints its dimension tables.
+"""
 
 from __future__ import annotations
 
@@ -12,11 +15,16 @@ from ledgerlake.plans.lake import BankLake
 _LAKES: dict[tuple[int, str], BankLake] = {}
 
 
+def has_checkpoint_dir(spark: SparkSession) -> bool:
+    """Whether the session names a checkpoint directory, where dimensions can be checkpointed."""
+    return bool(spark.sparkContext.getCheckpointDir())
+
+
 def lake(spark: SparkSession, raw_dir: str) -> BankLake:
     k = (id(spark), raw_dir.rstrip("/"))
     found = _LAKES.get(k)
     if found is None or found.spark is not spark:
-        found = BankLake(spark, raw_dir.rstrip("/"))
+        found = BankLake(spark, raw_dir.rstrip("/"), materialize_dimensions=has_checkpoint_dir(spark))
         _LAKES[k] = found
     return found
 

@@ -3,6 +3,12 @@
 ``BankLake`` memoises each DataFrame plan so that every job composes the same plans. Nothing is
 computed until an action runs; ``silver_full_build`` writes the checked tables once so that later
 jobs can read them back instead of recomputing.
+
+With ``materialize_dimensions`` the small dimension tables (customers, products, agents, rates,
+campaigns) are checkpointed to the session's shared checkpoint directory the first time a job
+needs them. Every fact check reads them as parents, and one query would otherwise re-derive the
+customer table several times over under different column prunings; the checkpoint also cuts their
+lineage, so a lost executor re-reads files instead of recomputing the dimension.
 """
 
 from __future__ import annotations
@@ -27,10 +33,15 @@ RAW_COLUMNS = {
 class BankLake:
     """Silver tables derived from the raw tables found under ``raw_dir``."""
 
-    def __init__(self, spark: SparkSession, raw_dir: str, calendar: Calendar = DEFAULT_CALENDAR):
+    def __init__(self, spark: SparkSession, raw_dir: str, calendar: Calendar = DEFAULT_CALENDAR,
+                 materialize_dimensions: bool = False):
         self.spark = spark
         self.raw_dir = raw_dir
         self.cal = calendar
+        self.materialize_dimensions = materialize_dimensions
+
+    def _dimension(self, df: DataFrame) -> DataFrame:
+        return df.checkpoint(eager=True) if self.materialize_dimensions else df
 
     def raw(self, table: str) -> DataFrame:
         return read_raw(self.spark, self.raw_dir, table, RAW_COLUMNS.get(table, ()))
@@ -38,7 +49,7 @@ class BankLake:
     # dimensions
     @cached_property
     def customers_checked(self) -> DataFrame:
-        return S.check_customers(self.raw("bank_customers"), self.cal)
+        return self._dimension(S.check_customers(self.raw("bank_customers"), self.cal))
 
     @cached_property
     def customers(self) -> DataFrame:
@@ -46,7 +57,7 @@ class BankLake:
 
     @cached_property
     def products_checked(self) -> DataFrame:
-        return S.check_products(self.raw("bank_products"), self.customers, self.cal)
+        return self._dimension(S.check_products(self.raw("bank_products"), self.customers, self.cal))
 
     @cached_property
     def products(self) -> DataFrame:
@@ -54,15 +65,15 @@ class BankLake:
 
     @cached_property
     def exchange_rates(self) -> DataFrame:
-        return S.exchange_rates(self.raw("fx_daily_rates"))
+        return self._dimension(S.exchange_rates(self.raw("fx_daily_rates")))
 
     @cached_property
     def service_agents(self) -> DataFrame:
-        return S.service_agents(self.raw("service_agents"))
+        return self._dimension(S.service_agents(self.raw("service_agents")))
 
     @cached_property
     def campaigns(self) -> DataFrame:
-        return S.campaigns(self.raw("marketing_campaigns"))
+        return self._dimension(S.campaigns(self.raw("marketing_campaigns")))
 
     # facts
     @cached_property
