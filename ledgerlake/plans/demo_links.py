@@ -6,7 +6,7 @@ id, each taking the unused eligible candidate that minimises (tier, country mism
 is checked) against the distributed candidate table. A requester can only lose its better choices
 to requesters served before it, so its pick lies among its best ``len(requesters)`` candidates:
 those shortlists are computed in parallel (first per salted slice, then per requester), and only
-the shortlists, bounded by the square of the requester count, meet in the final greedy step.
+the shortlists, at most n(n+1)/2 rows for n requesters, meet in the final greedy step.
 """
 
 from __future__ import annotations
@@ -56,18 +56,21 @@ class UnservedRequester(Exception):
 
 
 def _requester_array(rows: list) -> Column:
-    """The requester parameter list as one literal array of structs."""
+    """The requester parameter list as one literal array of structs, with each one's serving position."""
+    order = {rid: i + 1 for i, rid in enumerate(sorted({r["requester_id"] for r in rows}))}
     return F.array(*[F.struct(F.lit(r["requester_id"]).cast("string").alias("requester_id"),
                               F.lit(r["country"]).cast("string").alias("country"),
-                              F.lit(r["locale"]).cast("string").alias("locale")) for r in rows])
+                              F.lit(r["locale"]).cast("string").alias("locale"),
+                              F.lit(order[r["requester_id"]]).alias("position")) for r in rows])
 
 
 def _shortlists(requester_rows: list, candidates: DataFrame, size: int) -> DataFrame:
-    """Each requester's best ``size`` eligible candidates with their sort key.
+    """Each requester's best eligible candidates with their sort key: as many as its serving position.
 
     Every eligible candidate row is scored against the literal requester list in the scan stage;
     the ``row_number() <= size`` filter is planned as a group limit that runs before the shuffle as
-    well as after it, so only ``size`` rows per requester and map task reach the exchange.
+    well as after it, so only ``size`` rows per requester and map task reach the exchange. The
+    requester served i-th can lose at most i - 1 candidates to earlier ones, so it keeps i.
     """
     eligible = candidates.where((c("active_core_products") >= 1) & (c("transactions") >= MIN_TRANSACTIONS)).select(
         "customer_id", "country_iso2", "e0_cases", "e0_pt_cases")
@@ -75,13 +78,14 @@ def _shortlists(requester_rows: list, candidates: DataFrame, size: int) -> DataF
     pt = F.lower(F.coalesce(c("locale"), F.lit(""))).startswith("pt")
     tier = F.when(pt, F.when(c("e0_pt_cases") > 0, 0)).otherwise(F.when(c("e0_cases") > 0, 0).otherwise(1))
     ranked = pairs.select(
-        "requester_id", "customer_id",
+        "requester_id", "customer_id", "position",
         tier.alias("tier"),
         (~F.coalesce(c("country_iso2") == c("country"), F.lit(False))).cast("int").alias("mismatch"),
         F.sha2(F.concat_ws("|", c("requester_id"), c("customer_id")), 256).alias("digest"),
     ).where(c("tier").isNotNull())
     w = Window.partitionBy("requester_id").orderBy("tier", "mismatch", "digest")
-    return ranked.withColumn("_r", F.row_number().over(w)).where(c("_r") <= size).drop("_r")
+    kept = ranked.withColumn("_r", F.row_number().over(w)).where(c("_r") <= size)
+    return kept.where(c("_r") <= c("position")).drop("_r", "position")
 
 
 def _greedy(lists: pd.DataFrame, requester_ids: list[str]) -> pd.DataFrame:
@@ -100,10 +104,10 @@ def _greedy(lists: pd.DataFrame, requester_ids: list[str]) -> pd.DataFrame:
 def link_assign(requesters: DataFrame, candidates: DataFrame) -> DataFrame:
     """One customer per requester; raises :class:`UnservedRequester` when any requester is left without one.
 
-    Requesters are served in ascending id, so the requester in position ``i`` loses at most ``i``
-    of its preferred candidates to earlier ones and its pick lies among its best ``n`` (``n``
-    requesters). The greedy pass therefore sees only the shortlists, at most ``n * n`` rows, in one
-    task; the candidate table itself stays distributed. The requester list is a parameter whose
+    Requesters are served in ascending id, so the requester in position ``i`` loses at most
+    ``i - 1`` of its preferred candidates to earlier ones and its pick lies among its best ``i``.
+    The greedy pass therefore sees only the shortlists, at most ``n * (n + 1) / 2`` rows for ``n``
+    requesters, in one task; the candidate table itself stays distributed. The requester list is a parameter whose
     size is checked against ``MAX_REQUESTERS`` before it is embedded in the plan.
     """
     spark = requesters.sparkSession
