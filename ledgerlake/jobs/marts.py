@@ -46,3 +46,7 @@ def digital_events_daily(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def digital_events_daily_approx(spark: SparkSession, raw_dir: str) -> DataFrame:
     return G.digital_events_daily(lake(spark, raw_dir).digital_events, approximate=True)
+
+
+def complaint_sla_monthly(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return G.complaint_sla_monthly(lake(spark, raw_dir).complaints)

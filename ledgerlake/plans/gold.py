@@ -221,3 +221,31 @@ def case_facts(cases: DataFrame, customers: DataFrame, closes: DataFrame, pseudo
         F.lit(None).cast("bigint").alias("replay_rank"),
         F.lit(None).cast("string").alias("split"),
     )
+
+
+def complaint_sla_monthly(complaints: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Monthly service level per category and priority: breach share and resolution-time percentiles.
+
+    Resolution time counts only complaints with a resolution date not before their creation.
+    Percentiles come from ``percentile_approx`` sketches (mergeable partial aggregates, so a busy
+    month or category never gathers its rows in one task); medians are within 1/``accuracy`` of the
+    group's rank range.
+    """
+    hours = F.when(c("resolution_date") >= c("creation_date"),
+                   (F.unix_timestamp(c("resolution_date")) - F.unix_timestamp(c("creation_date"))) / 3600.0)
+    keys = [_month("creation_date"), "category", "priority"]
+    pct = F.percentile_approx(hours, [0.5, 0.9], accuracy)
+    out = complaints.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("complaints"),
+        F.count_if(c("sla_breached")).alias("sla_breached"),
+        F.count(hours).alias("resolved_with_time"),
+        pct.alias("_p"),
+    )
+    return out.select(
+        *[k if isinstance(k, str) else "month" for k in keys],
+        "complaints", "sla_breached",
+        F.round(100.0 * c("sla_breached") / c("complaints"), 2).alias("sla_breached_pct"),
+        "resolved_with_time",
+        c("_p")[0].alias("median_resolution_hours"),
+        c("_p")[1].alias("p90_resolution_hours"),
+    )

@@ -120,3 +120,34 @@ def test_shared_value_flag_counts_nulls_as_one_group(spark):
     assert got == [(1, True), (2, True), (3, True), (4, True), (5, False), (6, False), (7, True), (7, True)]
     single_null = spark.createDataFrame([(1, None), (2, "x")], "id int, v string")
     assert [r["f"] for r in shared_value_flag(single_null, "v", "f").orderBy("id").collect()] == [False, False]
+
+
+def test_complaint_sla_monthly_matches_brute_force(spark, small_dir):
+    import math
+
+    from pyspark.sql import functions as F
+
+    from ledgerlake.jobs import marts
+    from ledgerlake.jobs.lakes import lake
+
+    rows = lake(spark, small_dir).complaints.select(
+        F.date_trunc("month", "creation_date").cast("date").alias("month"), "category", "priority", "sla_breached",
+        "creation_date", "resolution_date").collect()
+    groups: dict = {}
+    for r in rows:
+        g = groups.setdefault((r["month"], r["category"], r["priority"]), {"n": 0, "breach": 0, "hours": []})
+        g["n"] += 1
+        g["breach"] += bool(r["sla_breached"])
+        if r["resolution_date"] is not None and r["creation_date"] is not None and r["resolution_date"] >= r["creation_date"]:
+            g["hours"].append((r["resolution_date"] - r["creation_date"]).total_seconds() / 3600.0)
+    got = {(r["month"], r["category"], r["priority"]): r for r in marts.complaint_sla_monthly(spark, small_dir).collect()}
+    assert set(got) == set(groups)
+    for k, g in groups.items():
+        r = got[k]
+        assert (r["complaints"], r["sla_breached"], r["resolved_with_time"]) == (g["n"], g["breach"], len(g["hours"]))
+        hs = sorted(g["hours"])
+        for p, col in ((0.5, "median_resolution_hours"), (0.9, "p90_resolution_hours")):
+            if not hs:
+                assert r[col] is None
+                continue
+            assert abs(r[col] - hs[max(math.ceil(p * len(hs)) - 1, 0)]) < 1e-6
