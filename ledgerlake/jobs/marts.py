@@ -50,3 +50,8 @@ def digital_events_daily_approx(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def complaint_sla_monthly(spark: SparkSession, raw_dir: str) -> DataFrame:
     return G.complaint_sla_monthly(lake(spark, raw_dir).complaints)
+
+
+def fx_exposure_monthly(spark: SparkSession, raw_dir: str) -> DataFrame:
+    lk = lake(spark, raw_dir)
+    return G.fx_exposure_monthly(lk.transactions, lk.customers)

@@ -249,3 +249,25 @@ def complaint_sla_monthly(complaints: DataFrame, accuracy: int = 10_000) -> Data
         c("_p")[0].alias("median_resolution_hours"),
         c("_p")[1].alias("p90_resolution_hours"),
     )
+
+
+def fx_exposure_monthly(transactions: DataFrame, customers: DataFrame) -> DataFrame:
+    """Monthly transaction value in USD per customer country and currency, split by conversion provenance.
+
+    Shows how much of each month's value rests on same-day rates rather than on a reported USD
+    amount, and how many transactions could not be converted. Customers are reduced to one row per
+    id before the join, so the join is many-to-one; the aggregate combines the hot corporate
+    customer map-side.
+    """
+    cu = latest_customer_rows(customers).select(c("customer_id").alias("_cu"), "country_iso2")
+    j = transactions.join(cu, c("customer_id") == c("_cu"), "left")
+    src = c("amount_usd_source")
+    keys = [_month("transaction_ts"), c("country_iso2").alias("customer_country_iso2"), "currency"]
+    return j.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("transactions"),
+        F.sum("amount").cast("decimal(38,2)").alias("amount"),
+        F.sum("amount_usd").cast("decimal(38,2)").alias("amount_usd"),
+        F.sum(F.when(src == "reported", c("amount_usd"))).cast("decimal(38,2)").alias("amount_usd_reported"),
+        F.sum(F.when(src == "derived_fx", c("amount_usd"))).cast("decimal(38,2)").alias("amount_usd_derived_fx"),
+        F.count_if(src == "unavailable").alias("unconverted_transactions"),
+    )

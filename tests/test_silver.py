@@ -151,3 +151,36 @@ def test_complaint_sla_monthly_matches_brute_force(spark, small_dir):
                 assert r[col] is None
                 continue
             assert abs(r[col] - hs[max(math.ceil(p * len(hs)) - 1, 0)]) < 1e-6
+
+
+def test_fx_exposure_monthly_matches_brute_force(spark, small_dir):
+    from collections import defaultdict
+    from decimal import Decimal
+
+    from pyspark.sql import functions as F
+
+    from ledgerlake.jobs import marts
+    from ledgerlake.jobs.lakes import lake
+
+    lk = lake(spark, small_dir)
+    country = {}
+    for r in lk.customers.select("customer_id", "country_iso2", "last_updated", "_ingested_at", "_source_file").collect():
+        best = country.get(r["customer_id"])
+        rank = (r["last_updated"] is not None, r["last_updated"] or 0, r["_ingested_at"], r["_source_file"])
+        if best is None or rank > best[0]:
+            country[r["customer_id"]] = (rank, r["country_iso2"])
+    want = defaultdict(lambda: [0, Decimal(0), Decimal(0), 0])
+    for r in lk.transactions.select(F.date_trunc("month", "transaction_ts").cast("date").alias("m"), "customer_id",
+                                    "currency", "amount", "amount_usd", "amount_usd_source").collect():
+        k = (r["m"], country.get(r["customer_id"], (None, None))[1], r["currency"])
+        w = want[k]
+        w[0] += 1
+        w[1] += r["amount"] or 0
+        w[2] += r["amount_usd"] or 0
+        w[3] += r["amount_usd_source"] == "unavailable"
+    got = {(r["month"], r["customer_country_iso2"], r["currency"]): r
+           for r in marts.fx_exposure_monthly(spark, small_dir).collect()}
+    assert set(got) == set(want)
+    for k, w in want.items():
+        r = got[k]
+        assert (r["transactions"], r["amount"] or 0, r["amount_usd"] or 0, r["unconverted_transactions"]) == tuple(w)
