@@ -55,3 +55,8 @@ def complaint_sla_monthly(spark: SparkSession, raw_dir: str) -> DataFrame:
 def fx_exposure_monthly(spark: SparkSession, raw_dir: str) -> DataFrame:
     lk = lake(spark, raw_dir)
     return G.fx_exposure_monthly(lk.transactions, lk.customers)
+
+
+def agent_workload_monthly(spark: SparkSession, raw_dir: str) -> DataFrame:
+    lk = lake(spark, raw_dir)
+    return G.agent_workload_monthly(lk.interactions, lk.surveys, lk.service_agents)

@@ -251,6 +251,57 @@ def complaint_sla_monthly(complaints: DataFrame, accuracy: int = 10_000) -> Data
     )
 
 
+# Agent rows broadcast to the monthly aggregates; beyond this the planner chooses the join.
+MAX_BROADCAST_AGENTS = 1_000_000
+
+
+def agent_workload_monthly(interactions: DataFrame, surveys: DataFrame, agents: DataFrame) -> DataFrame:
+    """Monthly workload and satisfaction per service agent, with the agent's type and specialty.
+
+    Interactions count by the month of contact and surveys by the month of the survey, each
+    aggregated on its own (partial aggregation before the shuffle, so a hot agent or the NULL
+    agent is combined map-side) and then joined on month and agent, NULL agent included. Only the
+    aggregates meet the agent dimension, which is broadcast behind a row-count check.
+    """
+    work = interactions.groupBy(_month("interaction_ts"), "agent_id").agg(
+        F.count(F.lit(1)).alias("interactions"),
+        F.count_if(c("was_resolved")).alias("resolved"),
+        F.count_if(c("was_escalated")).alias("escalated"),
+        F.count_if(c("requires_followup")).alias("followups"),
+        F.sum(c("duration_seconds").cast("bigint")).alias("handle_seconds"),
+        _avg_double("duration_seconds").alias("avg_handle_seconds"),
+        _avg_double("wait_time_seconds").alias("avg_wait_seconds"),
+    )
+    sat = surveys.groupBy(_month("survey_ts"), c("agent_id").alias("_sagent")).agg(
+        F.count(F.lit(1)).alias("surveys"),
+        _avg_double("main_score").alias("avg_survey_score"),
+        F.count_if(c("nps_category") == "Promoter").alias("promoters"),
+        F.count_if(c("nps_category") == "Detractor").alias("detractors"),
+    ).withColumnRenamed("month", "_smonth")
+    j = work.join(sat, (c("month") == c("_smonth")) & c("agent_id").eqNullSafe(c("_sagent")), "full")
+    j = j.select(
+        F.coalesce("month", "_smonth").alias("month"),
+        F.coalesce("agent_id", "_sagent").alias("agent_id"),
+        *[F.coalesce(n, F.lit(0).cast("bigint")).alias(n)
+          for n in ("interactions", "resolved", "escalated", "followups")],
+        "handle_seconds", "avg_handle_seconds", "avg_wait_seconds",
+        F.coalesce("surveys", F.lit(0).cast("bigint")).alias("surveys"),
+        "avg_survey_score", F.coalesce("promoters", F.lit(0).cast("bigint")).alias("promoters"),
+        F.coalesce("detractors", F.lit(0).cast("bigint")).alias("detractors"),
+    )
+    ag = broadcast_if_bounded(
+        agents.select(c("agent_id").alias("_aid"), "agent_type", "experience_level", "specialty"),
+        MAX_BROADCAST_AGENTS,
+    )
+    j = j.join(ag, c("agent_id") == c("_aid"), "left")
+    nps = F.when(c("surveys") > 0, F.round(100.0 * (c("promoters") - c("detractors")) / c("surveys"), 2))
+    return j.select(
+        "month", "agent_id", "agent_type", "experience_level", "specialty",
+        "interactions", "resolved", "escalated", "followups", "handle_seconds", "avg_handle_seconds",
+        "avg_wait_seconds", "surveys", "avg_survey_score", "promoters", "detractors", nps.alias("nps"),
+    )
+
+
 def fx_exposure_monthly(transactions: DataFrame, customers: DataFrame) -> DataFrame:
     """Monthly transaction value in USD per customer country and currency, split by conversion provenance.
 

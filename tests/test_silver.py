@@ -184,3 +184,47 @@ def test_fx_exposure_monthly_matches_brute_force(spark, small_dir):
     for k, w in want.items():
         r = got[k]
         assert (r["transactions"], r["amount"] or 0, r["amount_usd"] or 0, r["unconverted_transactions"]) == tuple(w)
+
+
+def test_agent_workload_monthly_matches_brute_force(spark, small_dir):
+    from collections import defaultdict
+
+    from pyspark.sql import functions as F
+
+    from ledgerlake.jobs import marts
+    from ledgerlake.jobs.lakes import lake
+
+    lk = lake(spark, small_dir)
+
+    def month(ts):
+        return F.date_trunc("month", ts).cast("date").alias("m")
+
+    want = defaultdict(lambda: {"n": 0, "res": 0, "esc": 0, "fu": 0, "secs": None, "s": 0, "pro": 0, "det": 0})
+    for r in lk.interactions.select(month("interaction_ts"), "agent_id", "was_resolved", "was_escalated",
+                                    "requires_followup", "duration_seconds").collect():
+        w = want[(r["m"], r["agent_id"])]
+        w["n"] += 1
+        w["res"] += bool(r["was_resolved"])
+        w["esc"] += bool(r["was_escalated"])
+        w["fu"] += bool(r["requires_followup"])
+        if r["duration_seconds"] is not None:
+            w["secs"] = (w["secs"] or 0) + r["duration_seconds"]
+    for r in lk.surveys.select(month("survey_ts"), "agent_id", "nps_category").collect():
+        w = want[(r["m"], r["agent_id"])]
+        w["s"] += 1
+        w["pro"] += r["nps_category"] == "Promoter"
+        w["det"] += r["nps_category"] == "Detractor"
+    specialty = {r["agent_id"]: r["specialty"] for r in lk.service_agents.select("agent_id", "specialty").collect()}
+    rows = marts.agent_workload_monthly(spark, small_dir).collect()
+    got = {(r["month"], r["agent_id"]): r for r in rows}
+    assert len(got) == len(rows) and set(got) == set(want)
+    for k, w in want.items():
+        r = got[k]
+        assert (r["interactions"], r["resolved"], r["escalated"], r["followups"], r["handle_seconds"]) == (
+            w["n"], w["res"], w["esc"], w["fu"], w["secs"])
+        assert (r["surveys"], r["promoters"], r["detractors"]) == (w["s"], w["pro"], w["det"])
+        assert r["specialty"] == specialty.get(k[1])
+        if w["s"]:
+            assert abs(r["nps"] - round(100.0 * (w["pro"] - w["det"]) / w["s"], 2)) < 1e-9
+        else:
+            assert r["nps"] is None
