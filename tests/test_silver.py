@@ -228,3 +228,40 @@ def test_agent_workload_monthly_matches_brute_force(spark, small_dir):
             assert abs(r["nps"] - round(100.0 * (w["pro"] - w["det"]) / w["s"], 2)) < 1e-9
         else:
             assert r["nps"] is None
+
+
+def test_agent_workload_monthly_keeps_null_and_one_sided_agents(spark):
+    import datetime as dt
+
+    from ledgerlake.plans.gold import agent_workload_monthly
+
+    t = dt.datetime
+    inter = spark.createDataFrame([
+        (t(2024, 1, 3), "A1", True, False, False, 60, 5),
+        (t(2024, 1, 9), "A1", False, True, True, None, None),
+        (t(2024, 1, 9), None, True, False, False, 30, 1),
+        (t(2024, 1, 9), None, True, False, False, 30, 1),
+        (t(2024, 2, 1), "GONE", False, False, False, 10, 2),
+    ], "interaction_ts timestamp, agent_id string, was_resolved boolean, was_escalated boolean, "
+       "requires_followup boolean, duration_seconds int, wait_time_seconds int")
+    surveys = spark.createDataFrame([
+        (t(2024, 1, 20), "A1", 9, "Promoter"),
+        (t(2024, 1, 21), "A1", 3, "Detractor"),
+        (t(2024, 1, 22), "A1", 10, "Promoter"),
+        (t(2024, 1, 23), None, 7, "Passive"),
+        (t(2024, 3, 1), "A2", 8, "Passive"),
+    ], "survey_ts timestamp, agent_id string, main_score int, nps_category string")
+    agents = spark.createDataFrame([("A1", "Human", "Senior", "Cards"), ("A2", "Human", "Junior", None)],
+                                   "agent_id string, agent_type string, experience_level string, specialty string")
+    got = {(r["month"], r["agent_id"]): r for r in agent_workload_monthly(inter, surveys, agents).collect()}
+    d = dt.date
+    assert set(got) == {(d(2024, 1, 1), "A1"), (d(2024, 1, 1), None), (d(2024, 2, 1), "GONE"), (d(2024, 3, 1), "A2")}
+    a1 = got[(d(2024, 1, 1), "A1")]
+    assert (a1["interactions"], a1["resolved"], a1["escalated"], a1["followups"], a1["handle_seconds"]) == (2, 1, 1, 1, 60)
+    assert (a1["surveys"], a1["promoters"], a1["detractors"], a1["nps"], a1["specialty"]) == (3, 2, 1, 33.33, "Cards")
+    none = got[(d(2024, 1, 1), None)]
+    assert (none["interactions"], none["surveys"], none["nps"], none["agent_type"]) == (2, 1, 0.0, None)
+    gone = got[(d(2024, 2, 1), "GONE")]
+    assert (gone["interactions"], gone["surveys"], gone["nps"], gone["agent_type"]) == (1, 0, None, None)
+    a2 = got[(d(2024, 3, 1), "A2")]
+    assert (a2["interactions"], a2["handle_seconds"], a2["surveys"], a2["avg_survey_score"]) == (0, None, 1, 8.0)
