@@ -24,11 +24,12 @@ from pyspark.sql import functions as F
 
 from ledgerlake.llm.shared import WordMemo, documents, settle
 
-PLAIN_WORD = re.compile(r"[A-Za-zÀ-ÖØ-öø-ÿ]+[.,]?")
+PLAIN_WORD = re.compile("[a-zß-öø-ÿ]{1,64}")
+JOINED_MARKS = re.compile(r"[.,][^\w \n]|[^\w \n][.,]|_[.,]|[.,]_|'")
 
 
 class WordTokenizer:
-    """Token ids of whole texts from a tokenizer that drops white space.
+    """Token ids of whole texts from a lower-casing tokenizer that drops white space.
 
     Such a tokenizer treats every blank-separated word on its own, so a text's ids are its words'
     ids joined, and each distinct word is tokenised once.
@@ -36,32 +37,42 @@ class WordTokenizer:
 
     def __init__(self, spec: bytes):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
         self.tokenizer = Tokenizer.from_buffer(spec)
+        self.plain = Tokenizer.from_buffer(spec)  # the same without steps that leave plain words as they are
+        self.plain.normalizer = normalizers.Sequence([])
+        self.plain.pre_tokenizer = pre_tokenizers.Sequence(
+            [pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
         self.ends = {i for token, i in self.tokenizer.get_vocab().items() if token.endswith("</w>")}
-        self.memo = WordMemo(lambda word: self.encode(word).tobytes(), limit=300_000)
-
-    def encode(self, text: str) -> array:
-        return array("I", self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids)
+        self.memo = WordMemo(lambda word: array("I", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes(),
+                             limit=800_000)
 
     def learn(self, words: list[str]) -> None:
-        """Tokenise unseen plain words in one call; every word or mark ends in a word-end token."""
-        ids, at = self.encode(" ".join(words)), 0
-        for word in words:
-            start = at
-            for _ in range(1 if word[-1].isalpha() else 2):
-                while ids[at] not in self.ends:
-                    at += 1
-                at += 1
-            self.memo[word] = ids[start:at].tobytes()
+        """Tokenise unseen plain words in one call; each ends in its only word-end token."""
+        ids = array("I", self.plain.encode_batch_fast([" ".join(words)], add_special_tokens=False)[0].ids)
+        start = 0
+        ends = [at for at, i in enumerate(ids, 1) if i in self.ends]
+        for word, end in zip(words, ends, strict=True):
+            self.memo[word] = ids[start:end].tobytes()
+            start = end
+
+    def words(self, text: str) -> list[str]:
+        """Blank-separated words; in Latin text full stops and commas stand alone and case is gone, as
+        the tokenizer would see them, so that fewer distinct words remain."""
+        if not JOINED_MARKS.search(text):
+            try:
+                text.encode("latin-1")
+                text = text.lower().replace(".", " . ").replace(",", " , ")
+            except UnicodeEncodeError:
+                pass
+        return text.replace("\n", " ").split(" ")
 
     def ids(self, text: str) -> bytes:
         """The text's ids as unsigned 32-bit numbers in this machine's byte order."""
-        words = text.replace("\n", " ").split(" ")
+        words = self.words(text)
         self.memo.trim()
-        unseen = filterfalse(self.memo.__contains__, set(words))
-        if plain := [w for w in unseen if len(w) <= 64 and PLAIN_WORD.fullmatch(w)]:
+        if plain := list(filter(PLAIN_WORD.fullmatch, filterfalse(self.memo.__contains__, set(words)))):
             self.learn(plain)
         return b"".join(map(self.memo.__getitem__, words))
 

@@ -29,6 +29,19 @@ def held_out(doc_id: Column) -> Column:
     return F.crc32(doc_id.cast("string").cast("binary")) % 5 == 0
 
 
+def digest_spans(df: DataFrame, kinds: tuple[str, ...], id_col: str = "doc_id") -> DataFrame:
+    """Counts of the base ``kinds``, a digest of their spans and all spans as text.
+
+    ``df`` has an array ``spans`` of kind, start, end, ordered by start and then by kind.
+    """
+    def text(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    base = F.filter("spans", lambda s: s["kind"].isin(*kinds))
+    counts = [F.size(F.filter("spans", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in kinds]
+    return df.select(id_col, *counts, F.sha2(text(base).cast("binary"), 256).alias("base_sha256"), text(F.col("spans")).alias("spans"))
+
+
 class WordMemo(dict):
     """Per-word results kept for the life of a Python worker; emptied when it holds ``limit`` words.
 
