@@ -1,4 +1,4 @@
-"""What the corpus operators share: checkpoints in the shared folder and a bounded per-word memo."""
+"""What the corpus operators share: checkpoints, connected components, span digests and a per-word memo."""
 
 from __future__ import annotations
 
@@ -24,6 +24,29 @@ def settle(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def connected_components(edges: DataFrame) -> DataFrame:
+    """``node`` and ``root`` (the smallest node of its component) of all nodes of the edges ``a``, ``b``.
+
+    Every round ties each node's neighbours to its smallest one, first the larger neighbours, then the
+    smaller, until only stars remain. No round holds a node's neighbours together.
+    """
+    edges = edges.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root")).where("node != root").distinct()
+    known = None
+    while True:
+        both = edges.union(edges.select(F.col("root"), F.col("node")))
+        least = both.groupBy("node").agg(F.min("root").alias("least")).select("node", F.least("node", "least").alias("least"))
+        large = (both.join(least, "node").where("root > node").select(F.col("root").alias("node"), F.col("least").alias("root"))
+                 .distinct())
+        least = large.groupBy("node").agg(F.min("root").alias("least"))
+        small = (large.join(least, "node").select(F.col("root").alias("node"), F.col("least").alias("root"))
+                 .union(least.select("node", "least")).where("node != root").distinct())
+        edges = settle(small)
+        state = edges.agg(F.count("*"), F.sum(F.xxhash64("node", "root").cast("decimal(38,0)"))).first()
+        if state == known:
+            return edges.union(edges.select("root", "root").distinct())
+        known = state
+
+
 def held_out(doc_id: Column) -> Column:
     """True for the fifth of the documents that no model may learn from."""
     return F.crc32(doc_id.cast("string").cast("binary")) % 5 == 0
