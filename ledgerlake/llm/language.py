@@ -48,6 +48,7 @@ class LanguageFilter:
                     self.slots[slot] |= 1 << bit
         fill = [sum(mask >> bit & 1 for mask in self.slots) / self.size for bit in range(len(self.languages))]
         self.false_rate = [f ** hashes for f in fill]
+        self.tallies = WordMemo(self.tally)
 
     def places(self, ngram: str) -> list[int]:
         found = xxhash.xxh3_64_intdigest(ngram.encode())
@@ -58,18 +59,24 @@ class LanguageFilter:
         """Mask of the languages whose profile holds the n-gram, or seems to."""
         return functools.reduce(int.__and__, (self.slots[slot] for slot in self.places(ngram)))
 
-    def count(self, word: str) -> int:
-        """The word's n-grams, and above them its hits per language, as counters of ``LANE`` bits in one number."""
-        total = 0
-        for ngram in ngrams(word):
-            total += 1
-            mask = self.lookup(ngram)
-            while mask:
-                bit = mask & -mask
-                total += 1 << LANE * bit.bit_length()
-                mask ^= bit
+    def tally(self, ngram: str) -> int:
+        """One n-gram, and above it a hit for each language that holds it, as counters of ``LANE`` bits in one number."""
+        total, mask = 1, self.lookup(ngram)
+        for bit in range(len(self.languages)):
+            total += (mask >> bit & 1) << LANE * (bit + 1)
         return total
 
+    def count(self, word: str) -> int:
+        """The word's n-grams and hits per language. N-grams recur in ever new words, so their tallies are kept."""
+        return sum(map(self.tallies.__getitem__, ngrams(word)))
+
+    def __getstate__(self) -> dict:
+        return {name: value for name, value in vars(self).items() if name != "tallies"}
+
+    def __setstate__(self, state: dict) -> None:
+        vars(self).update(state)
+        self.tallies = WordMemo(self.tally)
+
     def decide(self, total: int) -> tuple[str, float, float]:
         """Language, its share of all languages' corrected hits, and the share of the n-grams that it knows."""
         lane = (1 << LANE) - 1
@@ -93,7 +100,7 @@ def learn_languages(docs: DataFrame, docs_per_language: int = 400, profile: int
               .where(F.col("place") <= docs_per_language).select("doc_key").distinct())
     labelled = docs.select(F.col(id_col).alias("doc_key"), F.col(text_col).alias("text"), F.col(lang_col).alias("language"))
     words: dict[str, Counter] = {}
-    for row in labelled.where("text is not null and language is not null").join(chosen, "doc_key").toLocalIterator():
+    for row in labelled.where("text is not null and language is not null").join(F.broadcast(chosen), "doc_key").toLocalIterator():
         words.setdefault(row["language"], Counter()).update(row["text"].split())
     profiles = {}
     for language, counts in words.items():
@@ -126,6 +133,7 @@ def identify_language(docs: DataFrame, languages: LanguageFilter, id_col: str =
             found = []
             for text in batch.column(1):
                 memo.trim()
+                own.tallies.trim()
                 found.append(own.decide(sum(map(memo.__getitem__, (text.as_py() or "").split()))))
             columns = list(zip(*found)) or [[], [], []]
             yield pa.RecordBatch.from_arrays(
