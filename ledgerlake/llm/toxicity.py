@@ -118,7 +118,7 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, docs_per_label: int = 250
     chosen = (own.select("doc_key").join(marked, "doc_key")
               .withColumn("place", F.row_number().over(Window.partitionBy("toxic").orderBy(F.xxhash64("doc_key"), "doc_key")))
               .where(F.col("place") <= docs_per_label).select("doc_key", "toxic").distinct())
-    rows = sorted((row["doc_key"], row["text"], row["toxic"]) for row in own.join(chosen, "doc_key").toLocalIterator())
+    rows = sorted((row["doc_key"], row["text"], row["toxic"]) for row in own.join(F.broadcast(chosen), "doc_key").toLocalIterator())
     return fit([text for _, text, _ in rows], [toxic for _, _, toxic in rows])
 
 
