@@ -46,6 +46,10 @@ def shingles(text: str | None, size: int) -> np.ndarray:
     return np.unique(mixed(found))
 
 
+def digest(found: np.ndarray) -> np.int64:
+    return np.uint64(xxhash.xxh3_64_intdigest(found.tobytes())).astype(np.int64)
+
+
 def size_classes(n: int, percent: int) -> Iterator[tuple[int, int, int]]:
     """Classes (number, differences, blocks) in which a set of ``n`` meets similar sets of another content.
 
@@ -76,34 +80,46 @@ def count_cells(found: np.ndarray, percent: int) -> np.ndarray:
     return np.concatenate(cells) if cells else np.zeros(0, np.uint64)
 
 
-def signatures(docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """Per row: ``doc_key``, ``n_shingles``, ``node`` (digest of the set), ``point`` and ``cells``.
-
-    A set that the same task has just met gets no cells again.
-    """
+def signatures(docs: DataFrame, size: int) -> DataFrame:
+    """Per row: ``doc_key``, ``n_shingles``, ``node`` (digest of the set) and ``point`` (its count vector)."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: set[int] = set()
         for batch in batches:
-            counts, nodes, points, cells = [], [], [], []
+            counts, nodes, points = [], [], []
             for text in batch.column(1):
                 found = shingles(text.as_py(), size)
-                node = xxhash.xxh3_64_intdigest(found.tobytes())
                 counts.append(len(found))
-                nodes.append(np.uint64(node).astype(np.int64))
+                nodes.append(digest(found))
                 points.append(np.minimum(np.bincount((found % np.uint64(GROUPS)).astype(np.int64), minlength=GROUPS), 255).astype(np.uint8).tobytes())
-                cells.append(None if node in seen else count_cells(found, percent).view(np.int64))
-                seen = set() if len(seen) > 500_000 else seen
-                seen.add(node)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(counts, pa.int64()), pa.array(nodes, pa.int64()), pa.array(points, pa.binary()),
-                 pa.array(cells, pa.list_(pa.int64()))], names=["doc_key", "n_shingles", "node", "point", "cells"])
+                [batch.column(0), pa.array(counts, pa.int64()), pa.array(nodes, pa.int64()), pa.array(points, pa.binary())],
+                names=["doc_key", "n_shingles", "node", "point"])
 
     kind = docs.schema["doc_key"].dataType.simpleString()
-    return docs.mapInArrow(sign, f"doc_key {kind}, n_shingles long, node long, point binary, cells array<bigint>")
+    return docs.mapInArrow(sign, f"doc_key {kind}, n_shingles long, node long, point binary")
+
+
+def all_cells(docs: DataFrame, size: int, percent: int) -> DataFrame:
+    """``cell`` and ``node`` of every text; a set that the same task has just met gives no rows again."""
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[int] = set()
+        for batch in batches:
+            cells, nodes = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+            for text in batch.column(0):
+                found = shingles(text.as_py(), size)
+                node = digest(found)
+                if len(found) and node not in seen:
+                    cells.append(count_cells(found, percent))
+                    nodes.append(np.full(len(cells[-1]), node))
+                seen = set() if len(seen) > 500_000 else seen
+                seen.add(node)
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(cells).view(np.int64)), pa.array(np.concatenate(nodes))], names=["cell", "node"])
+
+    return docs.select("text").mapInArrow(place, "cell long, node long")
 
 
-def shared_cells(signed: DataFrame) -> DataFrame:
+def shared_cells(cells: DataFrame) -> DataFrame:
     """``cell`` and ``node`` of the cells that several nodes share; rows stream past in cell order."""
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -126,8 +142,7 @@ def shared_cells(signed: DataFrame) -> DataFrame:
             shared[0] &= not emitted
             yield pa.RecordBatch.from_arrays([pa.array(cells[shared]), pa.array(nodes[shared])], names=["cell", "node"])
 
-    return (signed.where("n_shingles > 0").select(F.explode("cells").alias("cell"), "node")
-            .repartition("cell").sortWithinPartitions("cell", "node").mapInArrow(keep, "cell long, node long"))
+    return cells.repartition("cell").sortWithinPartitions("cell", "node").mapInArrow(keep, "cell long, node long")
 
 
 def connecting_pairs(members: DataFrame, group: str, block: int, verify: Callable | None, percent: int) -> DataFrame:
@@ -219,9 +234,9 @@ def family_sets(docs: DataFrame, families: DataFrame, size: int) -> DataFrame:
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = [shingles(text.as_py(), size).tobytes() for text in batch.column(0)]
-            own = [np.uint64(xxhash.xxh3_64_intdigest(s)).astype(np.int64) == node.as_py() for s, node in zip(sets, batch.column(2))]
-            table = pa.RecordBatch.from_arrays([*batch.columns[1:], pa.array(sets, pa.binary())],
+            sets = [shingles(text.as_py(), size) for text in batch.column(0)]
+            own = [digest(found) == node.as_py() for found, node in zip(sets, batch.column(2))]
+            table = pa.RecordBatch.from_arrays([*batch.columns[1:], pa.array([found.tobytes() for found in sets], pa.binary())],
                                                names=["family", "node", "n_shingles", "point", "found"])
             yield table.filter(pa.array(own, pa.bool_()))
 
@@ -242,10 +257,10 @@ def join_similar(docs: DataFrame, percent: int = 80, shingle_words: int = 5, id_
     if not 50 < percent < 100:
         raise ValueError("percent must lie between 50 and 100")
     docs = docs.select(F.col(id_col).alias("doc_key"), F.col(text_col).cast("string").alias("text"))
-    signed = settle(signatures(docs, shingle_words, percent))
+    signed = settle(signatures(docs, shingle_words))
     nodes = (signed.where("n_shingles > 0").groupBy("node")
              .agg(F.min("doc_key").alias("doc_key"), F.first("n_shingles").alias("n_shingles"), F.first("point").alias("point")))
-    shared = shared_cells(signed).join(nodes.drop("doc_key"), "node")
+    shared = shared_cells(all_cells(docs, shingle_words, percent)).join(nodes.drop("doc_key"), "node")
     close = settle(connecting_pairs(shared, "cell", 2048, None, percent))
     families = connected_components(close).withColumnRenamed("root", "family").join(nodes.where("doc_key is not null"), "node")
     links = settle(connecting_pairs(family_sets(docs, families, shingle_words), "family", 512, similar, percent))
