@@ -133,7 +133,6 @@ def identify_language(docs: DataFrame, languages: LanguageFilter, id_col: str =
             found = []
             for text in batch.column(1):
                 memo.trim()
-                own.tallies.trim()
                 found.append(own.decide(sum(map(memo.__getitem__, (text.as_py() or "").split()))))
             columns = list(zip(*found)) or [[], [], []]
             yield pa.RecordBatch.from_arrays(

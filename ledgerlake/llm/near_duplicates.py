@@ -12,7 +12,7 @@ copies cost neither a row per pair nor a task that holds them all.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -104,17 +104,26 @@ def all_cells(docs: DataFrame, size: int, percent: int) -> DataFrame:
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
+        cells, nodes, waiting = [], [], 0
+
+        def rows() -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array(np.concatenate(cells).view(np.int64)), pa.array(np.concatenate(nodes))], names=["cell", "node"])
+
         for batch in batches:
-            cells, nodes = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
             for text in batch.column(0):
                 found = shingles(text.as_py(), size)
                 node = digest(found)
                 if len(found) and node not in seen:
                     cells.append(count_cells(found, percent))
                     nodes.append(np.full(len(cells[-1]), node))
-                seen = set() if len(seen) > 500_000 else seen
+                    waiting += len(cells[-1])
+                if waiting > 100_000:
+                    yield rows()
+                    cells, nodes, waiting = [], [], 0
+                seen = set() if len(seen) > 200_000 else seen
                 seen.add(node)
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(cells).view(np.int64)), pa.array(np.concatenate(nodes))], names=["cell", "node"])
+        if waiting:
+            yield rows()
 
     return docs.select("text").mapInArrow(place, "cell long, node long")
 
@@ -145,11 +154,12 @@ def shared_cells(cells: DataFrame) -> DataFrame:
     return cells.repartition("cell").sortWithinPartitions("cell", "node").mapInArrow(keep, "cell long, node long")
 
 
-def connecting_pairs(members: DataFrame, group: str, block: int, verify: Callable | None, percent: int) -> DataFrame:
+def connecting_pairs(members: DataFrame, group: str, block: int, percent: int, texts: DataFrame | None = None, size: int = 0) -> DataFrame:
     """Pairs of nodes (``a``, ``b``) that connect all similar members of each group.
 
-    ``members`` has ``group``, ``node``, ``n_shingles``, ``point`` and, for ``verify``, ``found``. A group
-    larger than ``block`` is compared block by block, each two blocks in a place of their own.
+    ``members`` has ``group``, ``node``, ``n_shingles``, ``point`` and, if ``texts`` are to be compared, their
+    ``doc_key``; else the points' bound decides. A group larger than ``block`` is compared block by block,
+    each two blocks in a place of their own.
     """
     parts = F.ceil(F.count("*").over(Window.partitionBy(group)) / block)
     other = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
@@ -157,7 +167,9 @@ def connecting_pairs(members: DataFrame, group: str, block: int, verify: Callabl
              .select("*", other.alias("other"))
              .withColumn("place", F.struct(F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high")))
              .withColumn("place", F.xxhash64(group, "place")))
-    columns = ["place", "node", "n_shingles", "point", *(["found"] if verify else [])]
+    columns = ["place", "node", "n_shingles", "point"]
+    if texts is not None:
+        dealt, columns = dealt.join(texts, "doc_key"), [*columns, "text"]
 
     def connect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rest = None
@@ -168,21 +180,31 @@ def connecting_pairs(members: DataFrame, group: str, block: int, verify: Callabl
             last = int(np.searchsorted(places == places[-1], True)) if len(places) else 0
             rest = table.slice(last)
             if last:
-                yield compare(table.slice(0, last), verify, percent)
+                yield compare(table.slice(0, last), percent, size)
         if rest is not None and rest.num_rows:
-            yield compare(rest, verify, percent)
+            yield compare(rest, percent, size)
 
     return (dealt.select(columns).repartition("place").sortWithinPartitions("place")
             .mapInArrow(connect, "a long, b long").distinct())
 
 
-def compare(table: pa.Table, verify: Callable | None, percent: int) -> pa.RecordBatch:
-    """Connecting pairs among rows of the same place, each row against the next, the one after it and so on."""
+def compare(table: pa.Table, percent: int, size: int = 0) -> pa.RecordBatch:
+    """Connecting pairs among rows of the same place, each row against the next, the one after it and so on.
+
+    With a shingle ``size``, pairs within the bound are compared by their texts.
+    """
     table = table.combine_chunks()
     place, node, n = (table[c].to_numpy() for c in ("place", "node", "n_shingles"))
     points = np.frombuffer(b"".join(table["point"].to_pylist()), np.uint8).reshape(-1, GROUPS)
     beyond = n - points.sum(1, dtype=np.int64)  # counts above a point's range
-    found = table["found"].to_pylist() if verify else None
+    sets: dict[int, np.ndarray] = {}
+
+    def own(i: int) -> np.ndarray:
+        if i not in sets:
+            found = shingles(table["text"][i].as_py(), size)
+            sets[i] = found if digest(found) == node[i] else found[:0]  # else another text under the same id
+        return sets[i]
+
     root = np.arange(len(place))
     ends = np.searchsorted(place, place, "right")
     left, pairs, step = root, [], 1
@@ -198,8 +220,8 @@ def compare(table: pa.Table, verify: Callable | None, percent: int) -> pa.Record
             bound = np.minimum(points[i], points[j]).sum(1, dtype=np.int64) + np.minimum(beyond[i], beyond[j])
             fits = (100 + percent) * bound >= percent * (n[i] + n[j])
             i, j = i[fits], j[fits]
-            if verify and len(i):
-                fits = np.fromiter((verify(found[x], found[y], percent) for x, y in zip(i, j)), bool, len(i))
+            if size and len(i):
+                fits = np.fromiter((similar(own(int(x)), own(int(y)), percent) for x, y in zip(i, j)), bool, len(i))
                 i, j = i[fits], j[fits]
             if len(i):
                 pairs.append((node[i], node[j]))
@@ -220,28 +242,12 @@ def merged(root: np.ndarray, i: np.ndarray, j: np.ndarray) -> np.ndarray:
             root = up
 
 
-def similar(a: bytes, b: bytes, percent: int) -> bool:
-    """Whether two sets of sorted hashes reach the similarity."""
-    a, b = np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64)
+def similar(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
+    """Whether two sets of hashes reach the similarity; an empty one reaches none."""
     both = np.concatenate([a, b])
     both.sort(kind="stable")
     common = int((both[1:] == both[:-1]).sum())
-    return 100 * common >= percent * (len(a) + len(b) - common)
-
-
-def family_sets(docs: DataFrame, families: DataFrame, size: int) -> DataFrame:
-    """Adds the shingle hashes of one document of each node, read again from its text."""
-
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sets = [shingles(text.as_py(), size) for text in batch.column(0)]
-            own = [digest(found) == node.as_py() for found, node in zip(sets, batch.column(2))]
-            table = pa.RecordBatch.from_arrays([*batch.columns[1:], pa.array([found.tobytes() for found in sets], pa.binary())],
-                                               names=["family", "node", "n_shingles", "point", "found"])
-            yield table.filter(pa.array(own, pa.bool_()))
-
-    return (docs.join(families, "doc_key").select("text", "family", "node", "n_shingles", "point")
-            .mapInArrow(read, "family long, node long, n_shingles long, point binary, found binary"))
+    return common > 0 and 100 * common >= percent * (len(a) + len(b) - common)
 
 
 def join_similar(docs: DataFrame, percent: int = 80, shingle_words: int = 5, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -261,9 +267,9 @@ def join_similar(docs: DataFrame, percent: int = 80, shingle_words: int = 5, id_
     nodes = (signed.where("n_shingles > 0").groupBy("node")
              .agg(F.min("doc_key").alias("doc_key"), F.first("n_shingles").alias("n_shingles"), F.first("point").alias("point")))
     shared = shared_cells(all_cells(docs, shingle_words, percent)).join(nodes.drop("doc_key"), "node")
-    close = settle(connecting_pairs(shared, "cell", 2048, None, percent))
+    close = settle(connecting_pairs(shared, "cell", 2048, percent))
     families = connected_components(close).withColumnRenamed("root", "family").join(nodes.where("doc_key is not null"), "node")
-    links = settle(connecting_pairs(family_sets(docs, families, shingle_words), "family", 512, similar, percent))
+    links = settle(connecting_pairs(families, "family", 512, percent, docs, shingle_words))
     rows = signed.select("doc_key", "n_shingles", "node").join(connected_components(links), "node", "left")
     rows = rows.withColumn("root", F.coalesce("root", "node"))
     firsts = rows.where("n_shingles > 0").groupBy("root").agg(F.min("doc_key").alias("first_doc"))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import gc
+import weakref
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,12 +17,16 @@ def documents(spark: SparkSession, sf_dir: str) -> DataFrame:
 def settle(df: DataFrame) -> DataFrame:
     """Write ``df`` to the session's shared checkpoint folder, so a lost executor never recomputes it.
 
-    Where the session names no folder, one is made under the warehouse folder.
+    Where the session names no folder, one is made under the warehouse folder. Spark deletes the shuffle
+    files of finished jobs once the driver's garbage is collected, so that is asked for here: else the
+    steps of a long job would pile them up on the executors' disks.
     """
     context = df.sparkSession.sparkContext
     if not context.getCheckpointDir():
         warehouse = df.sparkSession.conf.get("spark.sql.warehouse.dir")
         context.setCheckpointDir(f"{warehouse.rstrip('/')}/checkpoints")
+    gc.collect()
+    context._jvm.System.gc()
     return df.checkpoint(eager=True)
 
 
@@ -66,15 +72,20 @@ def digest_spans(df: DataFrame, kinds: tuple[str, ...], id_col: str = "doc_id")
 
 
 class WordMemo(dict):
-    """Per-word results kept for the life of a Python worker; emptied when it holds ``limit`` words.
+    """Per-word results kept for the life of a Python worker.
 
-    A corpus repeats its words, so work done once per distinct word replaces work per occurrence.
+    A corpus repeats its words, so work done once per distinct word replaces work per occurrence. All
+    memos of a worker are emptied when they hold more than ``limit`` words together, so that what earlier
+    jobs left in a reused worker makes room.
     """
 
+    known: list[weakref.ref] = []
+
     def __init__(self, compute: Callable[[str], object], limit: int = 400_000):
         super().__init__()
         self.compute = compute
         self.limit = limit
+        WordMemo.known = [own for own in WordMemo.known if own() is not None] + [weakref.ref(self)]
 
     def __missing__(self, word: str):
         found = self.compute(word)
@@ -83,5 +94,7 @@ class WordMemo(dict):
         return found
 
     def trim(self) -> None:
-        if len(self) > self.limit:
-            self.clear()
+        memos = [own() for own in WordMemo.known]
+        if sum(map(len, filter(None, memos))) > self.limit:
+            for memo in filter(None, memos):
+                memo.clear()

@@ -64,11 +64,10 @@ def test_similar_sets_share_a_cell():
                     assert len(np.intersect1d(N.count_cells(own, 80), N.count_cells(other, 80)))
 
 
-def test_large_groups_are_compared_across_blocks():
-    nodes = np.arange(40)
-    sets = [np.arange(i, i + 100, dtype=np.uint64) for i in range(40)]
-    table = pa.table({"place": np.zeros(40, np.int64), "node": nodes, "n_shingles": np.full(40, 100),
-                      "point": [bytes(N.GROUPS)] * 40, "found": [s.tobytes() for s in sets]})
-    pairs = N.compare(table, N.similar, 85)
-    assert {(b - a) <= 8 for a, b in zip(*pairs.to_pydict().values())} == {True}
-    assert len(pairs) >= 39
+def test_comparisons_connect_a_chain_of_similar_texts():
+    texts = [" ".join(map(str, range(i, i + 100))) for i in range(40)]
+    nodes = [N.digest(N.shingles(text, 1)) for text in texts]
+    table = pa.table({"place": np.zeros(40, np.int64), "node": np.array(nodes), "n_shingles": np.full(40, 100),
+                      "point": [b"\x02" * N.GROUPS] * 40, "text": texts})
+    pairs = [(nodes.index(a), nodes.index(b)) for a, b in zip(*N.compare(table, 85, 1).to_pydict().values())]
+    assert all(abs(a - b) <= 8 for a, b in pairs) and len(pairs) >= 39
