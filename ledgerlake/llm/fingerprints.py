@@ -92,9 +92,10 @@ def with_successor(docs: DataFrame) -> DataFrame:
     row the first one follows.
     """
     ids = docs.select("doc_key")
-    ranges = (ids.where("doc_key is not null").repartitionByRange(F.desc("doc_key"))
+    wanted = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))  # given, else Spark merges ranges of few bytes
+    ranges = (ids.where("doc_key is not null").repartitionByRange(wanted, F.desc("doc_key"))
               .groupBy(F.spark_partition_id()).agg(F.max("doc_key").alias("first_doc")))
-    firsts = sorted({row["first_doc"] for row in ranges.collect()})  # as many as shuffle partitions at most
+    firsts = sorted({row["first_doc"] for row in ranges.collect()})  # four per shuffle partition at most
     nulls = int(not ids.where("doc_key is null").isEmpty())
     n = len(firsts) + nulls
 
