@@ -269,7 +269,7 @@ def join_similar(docs: DataFrame, percent: int = 80, shingle_words: int = 5, id_
     shared = shared_cells(all_cells(docs, shingle_words, percent)).join(nodes.drop("doc_key"), "node")
     close = settle(connecting_pairs(shared, "cell", 2048, percent))
     families = connected_components(close).withColumnRenamed("root", "family").join(nodes.where("doc_key is not null"), "node")
-    links = settle(connecting_pairs(families, "family", 512, percent, docs, shingle_words))
+    links = settle(connecting_pairs(families, "family", 2048, percent, docs, shingle_words))
     rows = signed.select("doc_key", "n_shingles", "node").join(connected_components(links), "node", "left")
     rows = rows.withColumn("root", F.coalesce("root", "node"))
     firsts = rows.where("n_shingles > 0").groupBy("root").agg(F.min("doc_key").alias("first_doc"))
