@@ -76,8 +76,14 @@ def choose_stems(toxic: list[str], clean: list[str], limit: int) -> list[str]:
     return sorted((s for s in gain if gain[s] > 2), key=lambda s: (-gain[s], s))[:limit]
 
 
-def fit(texts: list[str], labels: list[int], max_stems: int = 20_000, rounds: int = 400, ridge: float = 0.02) -> ToxicityModel:
-    """Fit stem weights so that the noisy-or of sentence scores gives the documents' labels."""
+def fit(texts: list[str], labels: list[int], max_stems: int = 20_000, rounds: int = 400, ridge: float = 0.02,
+        stands_for: tuple[float, float] = (1.0, 1.0)) -> ToxicityModel:
+    """Fit stem weights so that the noisy-or of sentence scores gives the documents' labels.
+
+    ``stands_for`` says how many labelled documents each given clean and each given toxic one stands for, so
+    that a sample with another share of toxic documents still gives the scores of the whole. Only the ratio of
+    the two counts: the evidence against ``ridge`` stays that of the documents given.
+    """
     chosen = choose_stems([t for t, y in zip(texts, labels) if y], [t for t, y in zip(texts, labels) if not y], max_stems) if any(labels) else []
     number = {stem: i for i, stem in enumerate(chosen)}
     memo = WordMemo(lambda word: [number[s] for s in stems(word) if s in number])
@@ -90,13 +96,15 @@ def fit(texts: list[str], labels: list[int], max_stems: int = 20_000, rounds: in
                 of_document.append(i)
     of_document, of_sentence, features = (np.array(x, np.int64) for x in (of_document, of_sentence, features))
     y, n = np.array(labels, float), len(texts)
+    counted = np.where(y > 0, stands_for[1], stands_for[0])
+    counted *= n / (counted.sum() or 1)
     theta = np.concatenate([np.full(len(chosen), 0.5), [-1.0, -4.0]])  # weights, bias, leak
     moment, spread = np.zeros_like(theta), np.zeros_like(theta)
     for turn in range(1, rounds + 1 if chosen else 1):
         sentence = np.bincount(of_sentence, theta[features], len(of_document)) + theta[-2]
         own, leak = 1 / (1 + np.exp(-np.clip(sentence, -30, 30))), 1 / (1 + np.exp(-theta[-1]))
         clean = np.bincount(of_document, np.logaddexp(0, sentence), n) + np.logaddexp(0, theta[-1])  # minus log of P(clean)
-        pull = np.where(y > 0, 1 / np.expm1(np.clip(clean, 1e-6, 30)), -1.0)
+        pull = counted * np.where(y > 0, 1 / np.expm1(np.clip(clean, 1e-6, 30)), -1.0)
         by_sentence = own * pull[of_document]
         slope = np.concatenate([np.bincount(features, by_sentence[of_sentence], len(chosen)), [by_sentence.sum(), leak * pull.sum()]])
         slope[:-2] -= ridge * theta[:-2]
@@ -109,17 +117,22 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, docs_per_label: int = 250
                    label_col: str = "toxic") -> ToxicityModel:
     """Learn from at most ``docs_per_label`` toxic and as many clean documents, chosen by a hash of their id.
 
-    ``labels`` has the documents' id column. Rows without an id, a text or a label teach nothing; a document
+    Each chosen document counts for all those of its label that it stands for, so scores do not shift with the
+    size of the corpus. ``labels`` has the documents' id column. Rows without an id, a text or a label teach nothing; a document
     with several labels counts as toxic if one says so.
     """
     marked = (labels.where(F.col(id_col).isNotNull() & F.col(label_col).isNotNull())
               .groupBy(F.col(id_col).alias("doc_key")).agg(F.max(F.col(label_col).cast("int")).alias("toxic")))
     own = docs.select(F.col(id_col).alias("doc_key"), F.col(text_col).cast("string").alias("text")).where("text is not null")
-    chosen = (own.select("doc_key").join(marked, "doc_key")
+    labelled = own.select("doc_key").join(marked, "doc_key")
+    total = {row["toxic"]: row["count"] for row in labelled.groupBy("toxic").count().collect()}
+    chosen = (labelled
               .withColumn("place", F.row_number().over(Window.partitionBy("toxic").orderBy(F.xxhash64("doc_key"), "doc_key")))
               .where(F.col("place") <= docs_per_label).select("doc_key", "toxic").distinct())
     rows = sorted((row["doc_key"], row["text"], row["toxic"]) for row in own.join(F.broadcast(chosen), "doc_key").toLocalIterator())
-    return fit([text for _, text, _ in rows], [toxic for _, _, toxic in rows])
+    sampled = Counter(toxic for _, _, toxic in rows)
+    stands_for = tuple(total[toxic] / sampled[toxic] if sampled[toxic] else 1.0 for toxic in (0, 1))
+    return fit([text for _, text, _ in rows], [toxic for _, _, toxic in rows], stands_for=stands_for)
 
 
 @functools.lru_cache(maxsize=1)

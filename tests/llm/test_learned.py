@@ -43,3 +43,15 @@ def test_toxicity_of_held_out_texts_and_its_place(spark):
     odd = T.score_toxicity(corpus(spark, odd_texts()), model).collect()
     assert len(odd) == len(odd_texts()) and all(0 <= row["score"] < 0.5 for row in odd)
     assert T.learn_toxicity(docs.limit(0), labels).weights == {}
+
+
+def test_toxicity_hardly_shifts_with_a_smaller_sample(spark):
+    """Half of the clean documents hold the word that most toxic ones hold, so the score depends on their share."""
+    chance = random.Random(3)
+    toxic = [i % 10 == 0 for i in range(2000)]
+    texts = [sentence(chance, "aa", "zorkel" if chance.random() < (0.9 if bad else 0.15) else "") for bad in toxic]
+    labels = spark.createDataFrame([(i, int(bad)) for i, bad in enumerate(toxic)], "doc_id long, toxic int")
+    docs = corpus(spark, texts)
+    probe = corpus(spark, ["kalomi zorkel katumi."])
+    whole, part = (T.score_toxicity(probe, T.learn_toxicity(docs, labels, docs_per_label=cap)).first()["score"] for cap in (2000, 200))
+    assert abs(whole - part) < 0.1
