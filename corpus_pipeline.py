@@ -19,14 +19,14 @@ from ledgerlake.llm.near_duplicates import join_similar
 from ledgerlake.llm.packing import pack_documents
 from ledgerlake.llm.shared import documents, settle
 
-LEAST_KNOWN = 0.25  # share of a text's n-grams that its language must know
-
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without a letter and those in none of the languages that ``lang`` names."""
-    found = identify_language(docs, learn_languages(docs))
-    foreign = found.where((F.col("lang_pred") == UNDETERMINED) | (F.col("known_share") < LEAST_KNOWN))
-    return docs.join(foreign.select("doc_id"), "doc_id", "left_anti")
+    languages = learn_languages(docs, keep_out=5)
+    foreign = F.col("lang_pred") == UNDETERMINED
+    for language, least in languages.least_known.items():
+        foreign |= (F.col("lang_pred") == language) & (F.col("known_share") < least)
+    return docs.join(identify_language(docs, languages).where(foreign).select("doc_id"), "doc_id", "left_anti")
 
 
 def drop_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ from __future__ import annotations
 import functools
 import math
 import pickle
+import statistics
 from collections import Counter
 from collections.abc import Iterator
 
@@ -48,6 +49,7 @@ class LanguageFilter:
                     self.slots[slot] |= 1 << bit
         fill = [sum(mask >> bit & 1 for mask in self.slots) / self.size for bit in range(len(self.languages))]
         self.false_rate = [f ** hashes for f in fill]
+        self.least_known: dict[str, float] = {}
         self.tallies = WordMemo(self.tally)
 
     def places(self, ngram: str) -> list[int]:
@@ -77,31 +79,65 @@ class LanguageFilter:
         vars(self).update(state)
         self.tallies = WordMemo(self.tally)
 
-    def decide(self, total: int) -> tuple[str, float, float]:
-        """Language, its share of all languages' corrected hits, and the share of the n-grams that it knows."""
+    def known_shares(self, total: int) -> list[float]:
+        """The share of the n-grams that each language knows, less chance hits; [] without n-grams."""
         lane = (1 << LANE) - 1
         n = total & lane
-        if not n:
+        return [max(0.0, ((total >> LANE * (bit + 1) & lane) / n - rate) / (1 - rate))
+                for bit, rate in enumerate(self.false_rate) if n]
+
+    def set_least_known(self, texts: list[tuple[str, int]]) -> None:
+        """Set ``least_known``: the share of a text's n-grams from which on it counts as in that language.
+
+        ``texts`` are languages and counts of texts outside the profiles. The limit lies halfway between what
+        a language knows of its own texts and what it knows of others that it would claim if their own profile
+        were missing. A language without such texts takes those of all languages.
+        """
+        own: dict[str, list[float]] = {language: [] for language in self.languages}
+        foreign: dict[str, list[float]] = {language: [] for language in self.languages}
+        for language, total in texts:
+            shares = dict(zip(self.languages, self.known_shares(total)))
+            if shares:
+                own[language].append(shares.pop(language))
+            if shares:
+                claimed = max(shares, key=shares.__getitem__)
+                foreign[claimed].append(shares[claimed])
+
+        def usual(found: dict[str, list[float]], language: str) -> float:
+            return statistics.median(found[language] or sum(found.values(), []) or [0.0])
+
+        self.least_known = {language: (usual(own, language) + usual(foreign, language)) / 2 for language in self.languages}
+
+    def decide(self, total: int) -> tuple[str, float, float]:
+        """Language, its share of all languages' corrected hits, and the share of the n-grams that it knows."""
+        hits = self.known_shares(total)
+        if not hits:
             return UNDETERMINED, 0.0, 0.0
-        hits = [max(0.0, ((total >> LANE * (bit + 1) & lane) / n - rate) / (1 - rate)) for bit, rate in enumerate(self.false_rate)]
         best = max(range(len(hits)), key=hits.__getitem__)
         return self.languages[best], hits[best] / (sum(hits) or 1), min(1.0, hits[best])
 
 
 def learn_languages(docs: DataFrame, docs_per_language: int = 400, profile: int = 3000, id_col: str = "doc_id",
-                    text_col: str = "text", lang_col: str = "lang") -> LanguageFilter:
+                    text_col: str = "text", lang_col: str = "lang", keep_out: int = 0) -> LanguageFilter:
     """Profile each language by its most frequent n-grams in at most ``docs_per_language`` labelled texts.
 
-    The texts are chosen by a hash of their id. Rows without a text or a language teach nothing.
+    The texts are chosen by a hash of their id. Rows without a text or a language teach nothing. With
+    ``keep_out``, every so many-th text of a language stays out of its profile and helps to set ``least_known``.
     """
     chosen = (docs.where(F.col(text_col).isNotNull() & F.col(lang_col).isNotNull())
               .select(F.col(id_col).alias("doc_key"), F.col(lang_col).alias("language"))
               .withColumn("place", F.row_number().over(Window.partitionBy("language").orderBy(F.xxhash64("doc_key"), "doc_key")))
-              .where(F.col("place") <= docs_per_language).select("doc_key").distinct())
+              .where(F.col("place") <= docs_per_language)
+              .groupBy("doc_key").agg(F.max(F.col("place") % keep_out == 0 if keep_out else F.lit(False)).alias("kept_out")))
     labelled = docs.select(F.col(id_col).alias("doc_key"), F.col(text_col).alias("text"), F.col(lang_col).alias("language"))
     words: dict[str, Counter] = {}
+    kept_out: list[tuple[str, Counter]] = []
     for row in labelled.where("text is not null and language is not null").join(F.broadcast(chosen), "doc_key").toLocalIterator():
-        words.setdefault(row["language"], Counter()).update(row["text"].split())
+        own = words.setdefault(row["language"], Counter())
+        if row["kept_out"]:
+            kept_out.append((row["language"], Counter(row["text"].split())))
+        else:
+            own.update(row["text"].split())
     profiles = {}
     for language, counts in words.items():
         found = Counter()
@@ -109,7 +145,11 @@ def learn_languages(docs: DataFrame, docs_per_language: int = 400, profile: int
             for ngram in ngrams(word):
                 found[ngram] += n
         profiles[language] = sorted(found, key=lambda g: (-found[g], g))[:profile]
-    return LanguageFilter(profiles)
+    languages = LanguageFilter(profiles)
+    if keep_out:
+        languages.set_least_known([(language, sum(n * languages.count(word) for word, n in counts.items()))
+                                   for language, counts in kept_out])
+    return languages
 
 
 @functools.lru_cache(maxsize=1)
