@@ -2,24 +2,23 @@
 
 ``link_candidates`` profiles every active customer; ``link_assign`` serves requesters in ascending
 id, each taking the unused eligible candidate that minimises (tier, country mismatch, SHA-256 of
-'requester|customer'). Requesters are a short parameter list, so they are broadcast (their count
-is checked) against the distributed candidate table. A requester can only lose its better choices
-to requesters served before it, so its pick lies among its best ``len(requesters)`` candidates:
-those shortlists are computed in parallel (first per salted slice, then per requester), and only
-the shortlists, at most n(n+1)/2 rows for n requesters, meet in the final greedy step.
+'requester|customer'). All requesters claim at once: a candidate stays with the lowest id that claims
+it, and whoever loses it claims again. As every candidate prefers lower ids, this ends in the same
+links as serving one requester after the other.
 """
 
 from __future__ import annotations
 
-import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlake.llm.shared import settle
+
 c = F.col
 
 CORE_TYPES = ("credit_card", "debit_card", "checking_account", "savings_account")
 MIN_TRANSACTIONS = 20
-MAX_REQUESTERS = 1_000
+SLICES = 32  # parts of the candidates that are searched side by side
 
 
 def link_candidates(profile: DataFrame, products: DataFrame, transactions: DataFrame, digital: DataFrame,
@@ -55,81 +54,54 @@ class UnservedRequester(Exception):
     """Raised when a requester has no eligible candidate left; nothing is returned."""
 
 
-def _requester_array(rows: list) -> Column:
-    """The requester parameter list as one literal array of structs, with each one's serving position."""
-    order = {rid: i + 1 for i, rid in enumerate(sorted({r["requester_id"] for r in rows}))}
-    return F.array(*[F.struct(F.lit(r["requester_id"]).cast("string").alias("requester_id"),
-                              F.lit(r["country"]).cast("string").alias("country"),
-                              F.lit(r["locale"]).cast("string").alias("locale"),
-                              F.lit(order[r["requester_id"]]).alias("position")) for r in rows])
-
-
-def _shortlists(requester_rows: list, candidates: DataFrame, size: int) -> DataFrame:
-    """Each requester's best eligible candidates with their sort key: as many as its serving position.
-
-    Every eligible candidate row is scored against the literal requester list in the scan stage;
-    the ``row_number() <= size`` filter is planned as a group limit that runs before the shuffle as
-    well as after it, so only ``size`` rows per requester and map task reach the exchange. The
-    requester served i-th can lose at most i - 1 candidates to earlier ones, so it keeps i.
-    """
-    eligible = candidates.where((c("active_core_products") >= 1) & (c("transactions") >= MIN_TRANSACTIONS)).select(
-        "customer_id", "country_iso2", "e0_cases", "e0_pt_cases")
-    pairs = eligible.select("*", F.inline(_requester_array(requester_rows)))
-    pt = F.lower(F.coalesce(c("locale"), F.lit(""))).startswith("pt")
-    tier = F.when(pt, F.when(c("e0_pt_cases") > 0, 0)).otherwise(F.when(c("e0_cases") > 0, 0).otherwise(1))
-    ranked = pairs.select(
-        "requester_id", "customer_id", "position",
-        tier.alias("tier"),
-        (~F.coalesce(c("country_iso2") == c("country"), F.lit(False))).cast("int").alias("mismatch"),
-        F.sha2(F.concat_ws("|", c("requester_id"), c("customer_id")), 256).alias("digest"),
-    ).where(c("tier").isNotNull())
-    w = Window.partitionBy("requester_id").orderBy("tier", "mismatch", "digest")
-    kept = ranked.withColumn("_r", F.row_number().over(w)).where(c("_r") <= size)
-    return kept.where(c("_r") <= c("position")).drop("_r", "position")
-
-
-def _greedy(lists: pd.DataFrame, requester_ids: list[str]) -> pd.DataFrame:
-    lists = lists.sort_values(["requester_id", "tier", "mismatch", "digest"])
-    by_req = {k: g["customer_id"].tolist() for k, g in lists.groupby("requester_id", sort=False)}
-    used: set[str] = set()
-    out = []
-    for rid in sorted(requester_ids):
-        pick = next((cid for cid in by_req.get(rid, []) if cid not in used), None)
-        if pick is not None:
-            used.add(pick)
-        out.append((rid, pick))
-    return pd.DataFrame(out, columns=["requester_id", "customer_id"])
+def _pools(candidates: DataFrame) -> DataFrame:
+    """Eligible candidates by what they can serve: ``pt`` (Portuguese sample cases), ``case`` (any) or ``none``."""
+    eligible = candidates.where((c("active_core_products") >= 1) & (c("transactions") >= MIN_TRANSACTIONS))
+    pools = F.array_compact(F.array(F.when(c("e0_pt_cases") > 0, "pt"), F.when(c("e0_cases") > 0, "case").otherwise("none")))
+    return eligible.select("customer_id", "country_iso2", F.explode(pools).alias("pool"),
+                           F.pmod(F.xxhash64("customer_id"), F.lit(SLICES)).cast("int").alias("slice")).repartition(SLICES, "slice")
+
+
+def _claim(asks: DataFrame, pools: DataFrame) -> DataFrame:
+    """One round: who has no customer claims the best one that no lower id holds, or turns to its next choice."""
+    held = asks.where("customer_id is not null").select("customer_id", c("requester_id").alias("holder"))
+    searching = asks.where("customer_id is null and choice < choices").select(
+        "requester_id", "country", (c("choice") % 2 == 0).alias("same_country"),
+        F.when(c("choices") == 2, "pt").when(c("choice") < 2, "case").otherwise("none").alias("pool"),
+        F.explode(F.sequence(F.lit(0), F.lit(SLICES - 1))).alias("slice"))
+    open_to = (F.coalesce(c("country_iso2") == c("country"), F.lit(False)) == c("same_country")) & (
+        c("holder").isNull() | (c("holder") > c("requester_id")))
+    digest = F.sha2(F.concat_ws("|", "requester_id", "customer_id"), 256)
+    best = pools.join(held, "customer_id", "left").join(searching, ["pool", "slice"]).where(open_to).groupBy(
+        "requester_id").agg(F.min(F.struct(digest.alias("digest"), "customer_id"))["customer_id"].alias("claimed"))
+    claims = asks.join(best, "requester_id", "left").select(
+        "requester_id", "country", "choices", F.coalesce("customer_id", "claimed").alias("customer_id"),
+        (c("choice") + F.coalesce("customer_id", "claimed").isNull().cast("int")).alias("choice"))
+    first = claims.where("customer_id is not null").groupBy("customer_id").agg(F.min("requester_id").alias("first"))
+    return claims.join(first, "customer_id", "left").select(
+        "requester_id", "country", "choices", "choice", F.when(c("first") == c("requester_id"), c("customer_id")).alias("customer_id"))
 
 
 def link_assign(requesters: DataFrame, candidates: DataFrame) -> DataFrame:
     """One customer per requester; raises :class:`UnservedRequester` when any requester is left without one.
 
-    Requesters are served in ascending id, so the requester in position ``i`` loses at most
-    ``i - 1`` of its preferred candidates to earlier ones and its pick lies among its best ``i``.
-    The greedy pass therefore sees only the shortlists, at most ``n * (n + 1) / 2`` rows for ``n``
-    requesters, in one task; the candidate table itself stays distributed. The requester list is a parameter whose
-    size is checked against ``MAX_REQUESTERS`` before it is embedded in the plan.
+    A requester's choices are groups of candidates, best first: with sample cases in its country, with such
+    cases elsewhere, then the same without cases; Portuguese locales have the first two only, among
+    Portuguese cases. It is compared with the candidates of its present choice alone. Lower ids never give
+    a candidate back, so a choice found exhausted stays so. Of a repeated requester id one row counts.
     """
-    spark = requesters.sparkSession
-    n = requesters.count()
-    if n > MAX_REQUESTERS:
-        raise ValueError(f"{n} requesters exceed the bound of {MAX_REQUESTERS}")
-    rows = [r.asDict() for r in requesters.select("requester_id", "country", "locale").collect()]
-    ids = sorted({r["requester_id"] for r in rows})
-    schema = "requester_id string, customer_id string"
-    if not ids:
-        return spark.createDataFrame([], schema)
-    lists = _shortlists(rows, candidates, len(ids))
-
-    def assign(pdf: pd.DataFrame) -> pd.DataFrame:
-        return _greedy(pdf, ids)
-
-    result = lists.groupBy(F.lit(0).alias("_g")).applyInPandas(assign, schema).collect()
-    served = {r["requester_id"] for r in result if r["customer_id"] is not None}
-    unserved = [rid for rid in ids if rid not in served]  # no shortlist rows at all yields no group
-    if unserved:
-        raise UnservedRequester(f"{len(unserved)} requester(s) have no eligible candidate: {unserved[:5]}")
-    return spark.createDataFrame(sorted((r["requester_id"], r["customer_id"]) for r in result), schema)
+    portuguese = F.lower(F.coalesce(c("locale"), F.lit(""))).startswith("pt")
+    asks = settle(requesters.groupBy("requester_id").agg(F.min(F.struct("country", "locale")).alias("r")).select("requester_id", "r.*").select(
+        "requester_id", "country", F.when(portuguese, 2).otherwise(4).alias("choices"), F.lit(0).alias("choice"),
+        F.lit(None).cast("string").alias("customer_id")))
+    pools = settle(_pools(candidates))
+    while not asks.where("customer_id is null and choice < choices").isEmpty():
+        asks = settle(_claim(asks, pools))
+    unserved = asks.where("customer_id is null").select("requester_id")
+    if missing := unserved.count():
+        some = [row["requester_id"] for row in unserved.orderBy("requester_id").limit(5).collect()]
+        raise UnservedRequester(f"{missing} requester(s) have no eligible candidate: {some}")
+    return asks.select("requester_id", "customer_id")
 
 
 def link_report(assigned: DataFrame, requesters: DataFrame, candidates: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Demonstration links: the shortlist-based assignment equals a brute-force greedy over all candidates."""
+"""Demonstration links: the assignment in rounds equals a brute-force greedy over all candidates."""
 
 from __future__ import annotations
 
@@ -58,6 +58,14 @@ def test_assignment_matches_brute_force(spark):
     assert len(set(got.values())) == len(got)
 
 
+def test_more_than_a_thousand_requesters_are_served(spark):
+    rng = random.Random(5)
+    cands = [(f"CU{i:011d}", rng.choice(["CO", "MX"]), 1, 20, rng.choice([0, 1]), 0, 0) for i in range(2500)]
+    reqs = [(f"r{i:04d}", rng.choice(["CO", "MX"]), "es") for i in range(1001)]  # made-up requesters
+    got = link_assign(spark.createDataFrame(reqs, REQ_SCHEMA), spark.createDataFrame(cands, CAND_SCHEMA)).collect()
+    assert {r["requester_id"]: r["customer_id"] for r in got} == brute_force(reqs, cands)
+
+
 def test_input_order_is_irrelevant(spark):
     rng = random.Random(3)
     cands = _candidates(rng, 120)
