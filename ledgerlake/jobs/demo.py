@@ -8,15 +8,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlake.jobs import marts
+from ledgerlake.jobs.lakes import lake
+from ledgerlake.plans import canonical
 from ledgerlake.plans import demo_links as D
 
 
 def link_candidates(spark: SparkSession, raw_dir: str) -> DataFrame:
+    lk = lake(spark, raw_dir)
     return D.link_candidates(
         marts.customer_profile(spark, raw_dir),
         marts.customer_products(spark, raw_dir),
         marts.customer_transactions(spark, raw_dir),
         marts.customer_digital_summary(spark, raw_dir),
+        canonical.cases_from_sample(lk.raw("sample_cases"), lk.complaints),
     )
 
 
