@@ -114,5 +114,9 @@ def count_tokens(docs: DataFrame, vocabulary_path: str, id_col: str = "doc_id",
 
 
 def document_token_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Token count of every document under the 32,000 pieces of the public byte-fallback vocabulary."""
+    """Token count of every document under the 32,000 pieces of the public byte-fallback vocabulary.
+
+    The pieces belong to a BPE tokenizer but are read as a unigram vocabulary, so these are not that tokenizer's
+    own counts: over 400 documents, 433,675 tokens against its 384,449, with another count for 399 of them.
+    """
     return count_tokens(documents(spark, sf_dir), os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
