@@ -16,8 +16,8 @@ _LAKES: dict[tuple[int, str], BankLake] = {}
 
 
 def has_checkpoint_dir(spark: SparkSession) -> bool:
-    """Whether the session names a checkpoint directory, where dimensions can be checkpointed."""
-    return bool(spark.sparkContext.getCheckpointDir())
+    """Whether the session was started with a checkpoint directory, where dimensions can be checkpointed."""
+    return bool(spark.conf.get("spark.checkpoint.dir", None))
 
 
 def lake(spark: SparkSession, raw_dir: str) -> BankLake:

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlake.llm.shared import settle
+from ledgerlake.operators.checkpoints import settle
 
 c = F.col
 
