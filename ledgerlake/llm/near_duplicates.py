@@ -20,7 +20,8 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerlake.llm.shared import WordMemo, connected_components, documents, settle
+from ledgerlake.llm.shared import WordMemo, connected_components, documents
+from ledgerlake.operators.checkpoints import settle
 
 GROUPS = 64
 MIX = np.uint64(0x9E3779B97F4A7C15)

@@ -1,35 +1,20 @@
-"""What the corpus operators share: checkpoints, connected components, span digests and a per-word memo."""
+"""What the corpus operators share: connected components, span digests and a per-word memo."""
 
 from __future__ import annotations
 
-import gc
 import weakref
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlake.operators.checkpoints import settle
+
 
 def documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     return spark.read.parquet(f"{sf_dir}/documents.parquet")
 
 
-def settle(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the session's shared checkpoint folder, so a lost executor never recomputes it.
-
-    Where the session names no folder, one is made under the warehouse folder. Spark deletes the shuffle
-    files of finished jobs once the driver's garbage is collected, so that is asked for here: else the
-    steps of a long job would pile them up on the executors' disks.
-    """
-    context = df.sparkSession.sparkContext
-    if not context.getCheckpointDir():
-        warehouse = df.sparkSession.conf.get("spark.sql.warehouse.dir")
-        context.setCheckpointDir(f"{warehouse.rstrip('/')}/checkpoints")
-    gc.collect()
-    context._jvm.System.gc()
-    return df.checkpoint(eager=True)
-
-
 def connected_components(edges: DataFrame) -> DataFrame:
     """``node`` and ``root`` (the smallest node of its component) of all nodes of the edges ``a``, ``b``.
 
