@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerlake.llm.shared import WordMemo, documents, held_out
+from ledgerlake.llm.shared import WordMemo, documents, held_out, releasing
 
 UNDETERMINED = "und"
 LANE = 40  # bits per counter in a packed sum; enough for texts of 10**12 n-grams
@@ -180,7 +180,7 @@ def identify_language(docs: DataFrame, languages: LanguageFilter, id_col: str =
                 names=[id_col, "lang_pred", "score", "known_share"])
 
     source = docs.select(F.col(id_col), F.col(text_col).cast("string"))
-    return source.mapInArrow(identify, f"`{id_col}` {source.schema[0].dataType.simpleString()}, lang_pred string, "
+    return source.mapInArrow(releasing(identify), f"`{id_col}` {source.schema[0].dataType.simpleString()}, lang_pred string, "
                                        "score double, known_share double")
 
 

@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.llm.shared import documents
+from ledgerlake.llm.shared import documents, releasing
 from ledgerlake.operators.checkpoints import settle
 
 BLANKS = b" \t\n\x0b\x0c\r"
@@ -125,7 +125,7 @@ def line_references(docs: DataFrame, min_chars: int, shards: int, id_col: str, t
     source = (docs.select(F.col(id_col).alias("doc_key"), F.col(text_col).cast("string").alias("text"))
               .where("doc_key is not null and text is not null"))
     kind = source.schema["doc_key"].dataType.simpleString()
-    return source.mapInArrow(refer, f"shard int, key binary, doc_key {kind}")
+    return source.mapInArrow(releasing(refer), f"shard int, key binary, doc_key {kind}")
 
 
 def line_counts(references: DataFrame, min_docs: int) -> DataFrame:
@@ -206,7 +206,7 @@ def pass_filters(references: DataFrame, filters: DataFrame) -> DataFrame:
     rows = references.select("shard", F.pmod(F.xxhash64("doc_key"), F.lit(SPREAD)).cast("int").alias("part"),
                              F.lit(None).cast("binary").alias("filter"), "key", "doc_key")
     return (copies.union(rows).repartition("shard", "part").sortWithinPartitions("shard", "part", F.col("filter").isNull())
-            .mapInArrow(look, f"key binary, doc_key {kind}"))
+            .mapInArrow(releasing(look), f"key binary, doc_key {kind}"))
 
 
 def drop_repeated_lines(docs: DataFrame, index: LineIndex, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -245,7 +245,7 @@ def drop_repeated_lines(docs: DataFrame, index: LineIndex, id_col: str = "doc_id
             yield pa.RecordBatch.from_arrays(columns, names=[*batch.schema.names[:-1], "n_lines", "n_dropped"])
 
     kinds = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)
-    return joined.mapInArrow(apply, f"{kinds}, n_lines long, n_dropped long")
+    return joined.mapInArrow(releasing(apply), f"{kinds}, n_lines long, n_dropped long")
 
 
 def deduplicated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerlake.llm.shared import WordMemo, connected_components, documents
+from ledgerlake.llm.shared import WordMemo, connected_components, documents, releasing
 from ledgerlake.operators.checkpoints import settle
 
 GROUPS = 64
@@ -97,7 +97,7 @@ def signatures(docs: DataFrame, size: int) -> DataFrame:
                 names=["doc_key", "n_shingles", "node", "point"])
 
     kind = docs.schema["doc_key"].dataType.simpleString()
-    return docs.mapInArrow(sign, f"doc_key {kind}, n_shingles long, node long, point binary")
+    return docs.mapInArrow(releasing(sign), f"doc_key {kind}, n_shingles long, node long, point binary")
 
 
 def all_cells(docs: DataFrame, size: int, percent: int) -> DataFrame:
@@ -126,7 +126,7 @@ def all_cells(docs: DataFrame, size: int, percent: int) -> DataFrame:
         if waiting:
             yield rows()
 
-    return docs.select("text").mapInArrow(place, "cell long, node long")
+    return docs.select("text").mapInArrow(releasing(place), "cell long, node long")
 
 
 def shared_cells(cells: DataFrame) -> DataFrame:
@@ -152,7 +152,7 @@ def shared_cells(cells: DataFrame) -> DataFrame:
             shared[0] &= not emitted
             yield pa.RecordBatch.from_arrays([pa.array(cells[shared]), pa.array(nodes[shared])], names=["cell", "node"])
 
-    return cells.repartition("cell").sortWithinPartitions("cell", "node").mapInArrow(keep, "cell long, node long")
+    return cells.repartition("cell").sortWithinPartitions("cell", "node").mapInArrow(releasing(keep), "cell long, node long")
 
 
 def connecting_pairs(members: DataFrame, group: str, block: int, percent: int, texts: DataFrame | None = None, size: int = 0) -> DataFrame:
@@ -186,7 +186,7 @@ def connecting_pairs(members: DataFrame, group: str, block: int, percent: int, t
             yield compare(rest, percent, size)
 
     return (dealt.select(columns).repartition("place").sortWithinPartitions("place")
-            .mapInArrow(connect, "a long, b long").distinct())
+            .mapInArrow(releasing(connect), "a long, b long").distinct())
 
 
 def compare(table: pa.Table, percent: int, size: int = 0) -> pa.RecordBatch:

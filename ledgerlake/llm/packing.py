@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerlake.llm.shared import WordMemo, documents
+from ledgerlake.llm.shared import WordMemo, documents, releasing
 from ledgerlake.operators.checkpoints import settle
 
 PLAIN_WORD = re.compile("[a-zß-öø-ÿ]{1,64}")
@@ -108,7 +108,7 @@ def cut_pieces(docs: DataFrame, spec: bytes, max_tokens: int, end_id: int, id_co
 
     source = docs.select(F.col(id_col).alias("doc_key"), F.col(text_col).cast("string").alias("text"))
     kind = source.schema["doc_key"].dataType.simpleString()
-    return source.mapInArrow(cut, f"doc_key {kind}, piece int, start long, length long, ids_crc32 long"
+    return source.mapInArrow(releasing(cut), f"doc_key {kind}, piece int, start long, length long, ids_crc32 long"
                              + ", ids array<int>" * with_ids)
 
 

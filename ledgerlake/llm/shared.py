@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import ctypes
 import weakref
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -83,3 +85,27 @@ class WordMemo(dict):
         if sum(map(len, filter(None, memos))) > self.limit:
             for memo in filter(None, memos):
                 memo.clear()
+
+    @classmethod
+    def release(cls) -> None:
+        """Empty all memos of the worker and hand freed memory back to the system."""
+        for memo in filter(None, [own() for own in cls.known]):
+            memo.clear()
+        pa.default_memory_pool().release_unused()
+        trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+        if trim:
+            trim(0)
+
+
+def releasing(work: Callable[..., Iterator[pa.RecordBatch]]) -> Callable[..., Iterator[pa.RecordBatch]]:
+    """``work`` for Arrow functions whose worker keeps no memory once the task ends.
+
+    Spark reuses its Python workers, so what each stage of a long job left there would add up.
+    """
+    def run(*given: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        try:
+            yield from work(*given)
+        finally:
+            WordMemo.release()
+
+    return run
