@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerlake.jobs import cases, release
 from ledgerlake.jobs.lakes import lake
 from ledgerlake.plans import governance as G
+from ledgerlake.plans import privacy as P
 from ledgerlake.plans.build import BUILD_ORDER
 from ledgerlake.plans.policy import null_policy
 
@@ -31,7 +32,7 @@ def inventory_tables(spark: SparkSession, raw_dir: str) -> dict[tuple[str, str],
 
 
 def classify_columns(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return G.classified(spark, inventory_tables(spark, raw_dir))
+    return P.classify_columns(spark, inventory_tables(spark, raw_dir))
 
 
 def check_classification_coverage(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -39,7 +40,7 @@ def check_classification_coverage(spark: SparkSession, raw_dir: str) -> DataFram
 
 
 def data_dictionary(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return G.data_dictionary(spark, inventory_tables(spark, raw_dir), null_policy(spark), lake(spark, raw_dir).cal.cutoff)
+    return G.data_dictionary(spark, inventory_tables(spark, raw_dir), null_policy(lake(spark, raw_dir).silver_tables()), lake(spark, raw_dir).cal.cutoff)
 
 
 def release_guards(spark: SparkSession, raw_dir: str) -> DataFrame:

@@ -20,15 +20,15 @@ def null_profile(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def dq_null_profile(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return R.dq_null_profile(null_profile(spark, raw_dir), null_policy(spark))
+    return R.dq_null_profile(null_profile(spark, raw_dir), null_policy(lake(spark, raw_dir).silver_tables()))
 
 
 def null_policy_derive(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return R.null_policy_derive(null_profile(spark, raw_dir), null_policy(spark))
+    return R.null_policy_derive(null_profile(spark, raw_dir), null_policy(lake(spark, raw_dir).silver_tables()))
 
 
 def check_unexplained_nulls(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return R.check_unexplained_nulls(null_profile(spark, raw_dir), null_policy(spark))
+    return R.check_unexplained_nulls(null_profile(spark, raw_dir), null_policy(lake(spark, raw_dir).silver_tables()))
 
 
 def dq_quarantine(spark: SparkSession, raw_dir: str) -> DataFrame:

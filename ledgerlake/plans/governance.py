@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.plans import privacy as P
-from ledgerlake.plans.release import DIRECT_PII_NAMES, NEVER_PUBLISHED, RESTRICTED, is_answer_column
+from ledgerlake.plans.release import guard_problems
 
 c = F.col
 
@@ -75,13 +75,9 @@ def related_flags(column: str, columns: list[str]) -> list[str]:
     return sorted({p.format(b) for b in bases for p in FLAG_PATTERNS if p.format(b) in present} - {column})
 
 
-def classified(spark: SparkSession, tables: dict[tuple[str, str], DataFrame]) -> DataFrame:
-    return P.classify_columns(P.column_inventory(spark, tables), P.name_rules(spark))
-
-
 def classification_coverage(classes: DataFrame, zones: tuple[str, ...]) -> DataFrame:
-    """Columns of the given zones that no classification rule covers (they default to public)."""
-    return classes.where(c("defaulted") & c("zone").isin(*zones)).select("zone", "table_name", "column_name")
+    """Columns of the given zones that no sensitivity rule covers."""
+    return classes.where(c("class").isNull() & c("zone").isin(*zones)).select("zone", "table_name", "column_name")
 
 
 def data_dictionary(spark: SparkSession, tables: dict[tuple[str, str], DataFrame], policy: DataFrame,
@@ -96,13 +92,13 @@ def data_dictionary(spark: SparkSession, tables: dict[tuple[str, str], DataFrame
     meta = spark.createDataFrame(extra, "zone string, table_name string, column_name string, "
                                         "related_flags array<string>, grain string, key array<string>, "
                                         "is_key boolean, policy_table string")
-    classes = classified(spark, tables)
+    classes = P.classify_columns(spark, tables)
     pol = policy.select(c("table_name").alias("policy_table"), "column_name", c("null_type").alias("null_meaning"))
     inv = P.column_inventory(spark, tables)
     return (inv.join(classes, ["zone", "table_name", "column_name"], "left")
             .join(meta, ["zone", "table_name", "column_name"], "left")
             .join(pol, ["policy_table", "column_name"], "left")
-            .select("zone", "table_name", "column_name", "position", "data_type", "class", "tag", "null_meaning",
+            .select("zone", "table_name", "column_name", "position", "data_type", "class", "treatment", "null_meaning",
                     "related_flags", "grain", "key", "is_key", F.lit(as_of).alias("as_of_date"))
             .orderBy("zone", "table_name", "position"))
 
@@ -111,24 +107,7 @@ GUARD_SCHEMA = "zone string, table_name string, column_name string, problem stri
 
 
 def release_guards(spark: SparkSession, tables: dict[tuple[str, str], DataFrame]) -> DataFrame:
-    """Problems in a release's column inventory: errors block publication, warnings ask for review.
-
-    Errors: a direct identifier outside the restricted zone, an answer column anywhere, a table that
-    is never published. Warnings: a column no classification rule covers, a table without grain.
-    """
-    rows = []
-    classes = {(r["zone"], r["table_name"], r["column_name"]): r["defaulted"]
-               for r in classified(spark, tables).collect()}
-    for (zone, name), df in tables.items():
-        if name in NEVER_PUBLISHED:
-            rows.append((zone, name, None, "never_published_table", "error"))
-        if name not in TABLE_GRAIN:
-            rows.append((zone, name, None, "undocumented_table", "warn"))
-        for col in df.columns:
-            if zone != RESTRICTED and col in DIRECT_PII_NAMES:
-                rows.append((zone, name, col, "direct_pii_outside_restricted", "error"))
-            if is_answer_column(col):
-                rows.append((zone, name, col, "answer_column", "error"))
-            if classes.get((zone, name, col)):
-                rows.append((zone, name, col, "unclassified_column", "warn"))
+    """Problems in a release's column inventory: those that block publication, and as a warning tables without a grain."""
+    rows = [(*problem, "error") for problem in guard_problems(tables)]
+    rows += [(zone, name, None, "undocumented_table", "warn") for zone, name in tables if name not in TABLE_GRAIN]
     return spark.createDataFrame(rows, GUARD_SCHEMA)

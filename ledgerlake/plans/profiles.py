@@ -13,11 +13,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.masking import PLACEHOLDER_PATTERN
-from ledgerlake.operators.sizing import broadcast_if_bounded
 
 c = F.col
 # Null-policy rows broadcast to the profiles (one per declared column).
-MAX_POLICY_ROWS = 100_000
 
 LINEAGE = ("_batch_id", "_source_file", "_ingested_at", "_source_etag", "_schema_hash")
 
@@ -45,11 +43,8 @@ def null_profile(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def dq_null_profile(profile: DataFrame, policy: DataFrame) -> DataFrame:
-    """NULL profile with percentage and the declared meaning of the NULLs (NULL when undeclared).
-
-    The policy holds about a hundred rows; it is broadcast after its count is checked.
-    """
-    j = profile.join(broadcast_if_bounded(policy, MAX_POLICY_ROWS), ["table_name", "column_name"], "left")
+    """NULL profile with percentage and the declared meaning of the NULLs (NULL when undeclared)."""
+    j = profile.join(policy, ["table_name", "column_name"], "left")
     pct = F.when(c("total_rows") > 0, F.round(100.0 * c("null_rows") / c("total_rows"), 2))
     return j.select("table_name", "column_name", "total_rows", "null_rows", pct.alias("null_pct"), "null_type")
 
@@ -60,7 +55,7 @@ def null_policy_derive(profile: DataFrame, policy: DataFrame) -> DataFrame:
     Rules for columns without NULLs are left out; the result is the policy a build should apply.
     """
     holding = profile.where(c("null_rows") > 0).select("table_name", "column_name", "null_rows")
-    j = holding.join(broadcast_if_bounded(policy, MAX_POLICY_ROWS), ["table_name", "column_name"], "left")
+    j = holding.join(policy, ["table_name", "column_name"], "left")
     return j.select(
         "table_name", "column_name", "null_type", "null_rows",
         F.when(c("null_type").isNull(), F.lit("missing_rule")).otherwise(F.lit("kept")).alias("status"),

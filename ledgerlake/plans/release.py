@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.plans.gold import CLUSTERING
+from ledgerlake.plans.sensitivity import sensitivity
 from ledgerlake.sources.files import exists
 
 c = F.col
@@ -36,9 +37,6 @@ RELEASE_ZONES = {
                 "digital_events_daily", "dq_quarantine", "dq_freshness", "null_profile"),
 }
 
-# Column names that identify a person directly; allowed only in the restricted zone.
-DIRECT_PII_NAMES = ("customer_id", "first_name", "last_name", "email", "mobile_phone", "landline_phone", "phone",
-                    "document_number", "address", "product_number")
 # Tables that are never published.
 NEVER_PUBLISHED = ("pseudonym_map",)
 # Tie-breaking columns that split one subject's rows across range partitions.
@@ -61,17 +59,23 @@ def is_answer_column(name: str) -> bool:
     return name == "labels" or name.startswith("final_")
 
 
-def guard_problems(tables: dict[tuple[str, str], DataFrame]) -> list[tuple[str, str, str, str]]:
-    """(zone, table, column, problem) for every column the release must not carry; schemas only."""
+def guard_problems(tables: dict[tuple[str, str], DataFrame]) -> list[tuple[str, str, str | None, str]]:
+    """(zone, table, column, problem) for every column the release must not carry; schemas only.
+
+    Direct identifiers stay in the restricted zone, answers and columns without a sensitivity class out of all.
+    """
     problems = []
     for (zone, name), df in tables.items():
         if name in NEVER_PUBLISHED:
             problems.append((zone, name, None, "never_published_table"))
         for col in df.columns:
-            if zone != RESTRICTED and col in DIRECT_PII_NAMES:
-                problems.append((zone, name, col, "direct_pii_outside_restricted"))
+            found = sensitivity(col)
             if is_answer_column(col):
                 problems.append((zone, name, col, "answer_column"))
+            elif found is None:
+                problems.append((zone, name, col, "unclassified_column"))
+            elif zone != RESTRICTED and found.cls == "pii_direct" and col != "customer_pseudo":
+                problems.append((zone, name, col, "direct_pii_outside_restricted"))
     return problems
 
 

@@ -29,7 +29,7 @@ def test_publish_refuses_guard_failure_and_existing_run(spark, scratch_dir):
     with pytest.raises(R.ReleaseRefused):
         R.publish(spark, bad, scratch_dir, "r1")
     assert not R.exists(spark, R.release_dir(scratch_dir, "r1"))
-    ok = {("analytics", "t"): spark.createDataFrame([("x",), ("y",)], "v string")}
+    ok = {("analytics", "t"): spark.createDataFrame([("x",), ("y",)], "channel string")}
     manifest = R.publish(spark, ok, scratch_dir, "r1")
     assert [tuple(r) for r in manifest.collect()] == [("analytics", "t", 2)]
     with pytest.raises(R.ReleaseRefused):
@@ -39,7 +39,7 @@ def test_publish_refuses_guard_failure_and_existing_run(spark, scratch_dir):
 
 
 def test_latest_pointer_follows_the_last_publish(spark, scratch_dir):
-    t = {("analytics", "t"): spark.createDataFrame([("x",)], "v string")}
+    t = {("analytics", "t"): spark.createDataFrame([("x",)], "channel string")}
     R.publish(spark, t, scratch_dir, "first")
     R.publish(spark, t, scratch_dir, "second")
     assert R.latest_run_id(spark, scratch_dir) == "second"
