@@ -4,7 +4,13 @@ from __future__ import annotations
 
 import gc
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that all executors see: the session's checkpoint folder, else one under its warehouse."""
+    named = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    return (named or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/checkpoints").rstrip("/")
 
 
 def settle(df: DataFrame) -> DataFrame:
@@ -17,8 +23,7 @@ def settle(df: DataFrame) -> DataFrame:
     """
     context = df.sparkSession.sparkContext
     if not context.getCheckpointDir():
-        warehouse = df.sparkSession.conf.get("spark.sql.warehouse.dir")
-        context.setCheckpointDir(f"{warehouse.rstrip('/')}/checkpoints")
+        context.setCheckpointDir(shared_folder(df.sparkSession))
     gc.collect()
     context._jvm.System.gc()
     return df.checkpoint(eager=True)

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from ledgerlake.plans.vocab import DISPUTE_TOPIC, INTERACTION_CHANNEL, RECEPTION_CHANNEL, RESOLUTION_CODE, lookup
 
+from ledgerlake.plans.sample import typed_records
+
 c = F.col
 
 CASE_COLUMNS = (
@@ -204,6 +206,5 @@ def routing_steps(interactions: DataFrame, sample_steps: DataFrame | None = None
     )
     if sample_steps is None:
         return human
-    from ledgerlake.plans.sample import typed_routing_steps
-
-    return typed_routing_steps(sample_steps).unionByName(human)
+    steps = typed_records(sample_steps, "sample_routing_steps").withColumn("source_system", F.lit("e0_sample"))
+    return steps.select(*[c(name).cast(human.schema[name].dataType) for name in ROUTING_COLUMNS]).unionByName(human)

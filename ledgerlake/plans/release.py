@@ -37,6 +37,8 @@ RELEASE_ZONES = {
                 "digital_events_daily", "dq_quarantine", "dq_freshness", "null_profile"),
 }
 
+# The reviewer's answers, kept apart from every other release.
+EVALUATION_TABLES = ("eval_labels", "eval_replay_order", "eval_timeline")
 # Tables that are never published.
 NEVER_PUBLISHED = ("pseudonym_map",)
 # Tie-breaking columns that split one subject's rows across range partitions.
@@ -117,6 +119,22 @@ def publish(
     problems = guard_problems(tables)
     if problems:
         raise ReleaseRefused(f"release guards failed: {problems[:20]}")
+    return write_release(spark, tables, root, run_id, quarantine_counts)
+
+
+def publish_evaluation(spark: SparkSession, tables: dict[str, DataFrame], root: str, run_id: str) -> DataFrame:
+    """Write the evaluation's answers as a release of their own, where no consumer of ``root`` reads.
+
+    Refused unless exactly the evaluation tables are given, so that nothing else lands among the answers.
+    """
+    if set(tables) != set(EVALUATION_TABLES):
+        raise ReleaseRefused(f"an evaluation release holds {EVALUATION_TABLES}, not {tuple(tables)}")
+    return write_release(spark, {("evaluation", name): df for name, df in tables.items()}, f"{root.rstrip('/')}/evaluation", run_id)
+
+
+def write_release(spark: SparkSession, tables: dict[tuple[str, str], DataFrame], root: str, run_id: str,
+                  quarantine_counts: DataFrame | None = None) -> DataFrame:
+    """Write tables, manifest and pointer of a release that does not exist yet."""
     target = release_dir(root, run_id)
     if exists(spark, target):
         raise ReleaseRefused(f"release {run_id} already exists")
