@@ -2,7 +2,8 @@
 
 A window partitioned by the raw key ranks the versions of each record. Rows whose raw key is NULL
 can never be valid (their key rule fires first), so when ``spread_nulls`` is set they are scattered
-over many window partitions by a hash of the whole row instead of piling into one task.
+over the window partitions by their file and ingestion time instead of piling into one task; the
+ranking reads these two anyway, so no further column is needed.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+
 def latest_ingest() -> tuple[Column, ...]:
     """Order of versions: latest ingestion first, then the later file name."""
     return (F.col("_ingested_at").desc_nulls_last(), F.col("_source_file").desc_nulls_last())
@@ -27,7 +29,7 @@ def rank_latest(
     """Add ``name``: 1 for the newest row of each key, 2 and more for older versions."""
     parts = [F.col(k) if isinstance(k, str) else k for k in keys]
     if spread_nulls and len(parts) == 1:
-        spread = F.when(parts[0].isNull(), F.xxhash64(*[F.col(c) for c in df.columns]))
+        spread = F.when(parts[0].isNull(), F.xxhash64("_source_file", "_ingested_at"))
         parts = [parts[0], spread]
     w = Window.partitionBy(*parts).orderBy(*(order if order is not None else latest_ingest()))
     return df.withColumn(name, F.row_number().over(w))
