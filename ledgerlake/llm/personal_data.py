@@ -25,9 +25,9 @@ from ledgerlake.operators.checkpoints import settle
 BASE_KINDS = ("email", "ip", "card", "phone")
 KINDS = (*BASE_KINDS, "other")
 EMAIL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
-LOCAL_PART = re.compile(r"[A-Za-z0-9._%+-]*\Z")
+LOCAL_PART = re.compile(r"[A-Za-z0-9._%+-]*")
 NUMBERS = {
-    "ip": re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)"),
+    "ip": re.compile(r"(?<![0-9])[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)"),
     "card": re.compile(r"[0-9]([\x20-]?[0-9])+"),
     "phone": re.compile(r"\+[0-9][\x20().0-9-]+[0-9]"),
 }
@@ -53,14 +53,25 @@ def accepted(kind: str, found: str) -> bool:
     return 12 <= len(digits) <= 19 and luhn(digits) if kind == "card" else 9 <= len(digits) <= 15
 
 
+def name_start(text: str, free: int, at: int) -> int:
+    """Where the mail name that ends at ``at`` begins, not before ``free``; looks back no further than the name is long."""
+    step = 64
+    while True:
+        low = max(free, at - step)
+        length = LOCAL_PART.match(text[low:at][::-1]).end()
+        if length < at - low or low == free:
+            return at - length
+        step *= 4
+
+
 def strict_spans(text: str) -> list[tuple[str, int, int]]:
-    """Spans of the strict patterns, leftmost and not overlapping per kind, by start and then kind."""
+    """Spans of the strict patterns, leftmost and not overlapping per kind, by start and then kind.
+
+    A number or mail name is tried from its first character only, so the time grows with the text's length.
+    """
     spans, free, at = [], 0, text.find("@")
     while at >= 0:
-        start = free
-        for blank in (" ", "\n"):  # no mail name holds one, so the search for its start can begin there
-            start = max(start, text.rfind(blank, start, at) + 1)
-        start = LOCAL_PART.search(text, start, at).start()
+        start = name_start(text, free, at)
         if start < at and (match := EMAIL.match(text, start)):
             free = match.end()
             spans.append(("email", start, free))
@@ -145,9 +156,10 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
                 text = text.as_py() or ""
                 strict = strict_spans(text)
                 own = [(start, KINDS.index(kind), end, *reversed(look(text, start, end, True))) for kind, start, end in strict]
-                taken = 0
+                taken = passed = 0  # strict spans that end before the present stretch, and where the last of them ends
                 for match in LOOSE.finditer(text):
-                    while taken < len(strict) and max(s[2] for s in strict[:taken + 1]) <= match.start():
+                    while taken < len(strict) and max(passed, strict[taken][2]) <= match.start():
+                        passed = max(passed, strict[taken][2])
                         taken += 1
                     if not any(s[1] < match.end() and s[2] > match.start() for s in strict[taken:taken + 8]):
                         own.append((match.start(), KINDS.index("other"), match.end(), *reversed(look(text, *match.span(), False))))
