@@ -126,9 +126,11 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, docs_per_label: int = 250
     own = docs.select(F.col(id_col).alias("doc_key"), F.col(text_col).cast("string").alias("text")).where("text is not null")
     labelled = own.select("doc_key").join(marked, "doc_key")
     total = {row["toxic"]: row["count"] for row in labelled.groupBy("toxic").count().collect()}
-    chosen = (labelled
-              .withColumn("place", F.row_number().over(Window.partitionBy("toxic").orderBy(F.xxhash64("doc_key"), "doc_key")))
-              .where(F.col("place") <= docs_per_label).select("doc_key", "toxic").distinct())
+    chosen = labelled.withColumn("order", F.xxhash64("doc_key")).withColumn("part", F.pmod("order", F.lit(64)))
+    for group in (("toxic", "part"), ("toxic",)):  # first within parts, so that no task ranks all documents of a label
+        first = Window.partitionBy(*group).orderBy("order", "doc_key")
+        chosen = chosen.withColumn("place", F.row_number().over(first)).where(F.col("place") <= docs_per_label)
+    chosen = chosen.select("doc_key", "toxic").distinct()
     rows = sorted((row["doc_key"], row["text"], row["toxic"]) for row in own.join(F.broadcast(chosen), "doc_key").toLocalIterator())
     sampled = Counter(toxic for _, _, toxic in rows)
     stands_for = tuple(total[toxic] / sampled[toxic] if sampled[toxic] else 1.0 for toxic in (0, 1))
