@@ -41,6 +41,10 @@ def masked_customer_digital_summary(spark: SparkSession, raw_dir: str, secret: s
     return _masked(spark, raw_dir, marts.customer_digital_summary(spark, raw_dir), secret)
 
 
+def reidentification_risk(spark: SparkSession, raw_dir: str, secret: str | None = None, k: int = 5) -> DataFrame:
+    return P.reidentification_risk(masked_customer_profile(spark, raw_dir, secret), k=k)
+
+
 def transcript_scrub(spark: SparkSession, raw_dir: str) -> DataFrame:
     return P.transcript_scrub(lake(spark, raw_dir).call_transcripts)
 

@@ -78,6 +78,19 @@ def masked_tables(read_models: dict[str, DataFrame], pseudonyms: DataFrame, as_o
     return {f"masked_{n}": mask_table(df, pseudonyms, as_of_year) for n, df in read_models.items()}
 
 
+VISIBLE_TRAITS = ("age_bucket", "country_iso2", "segment", "customer_status")
+
+
+def reidentification_risk(masked_profile: DataFrame, traits: tuple[str, ...] = VISIBLE_TRAITS, k: int = 5) -> DataFrame:
+    """How many customers share each combination of traits that a masked profile still shows.
+
+    A combination held by fewer than ``k`` customers could single someone out (``below_k``). A missing trait is
+    a value of its own, and repeated rows of a customer count once.
+    """
+    shared = masked_profile.groupBy(*traits).agg(F.countDistinct("customer_pseudo").alias("customers"))
+    return shared.withColumn("below_k", c("customers") < k)
+
+
 def transcript_scrub(transcripts: DataFrame) -> DataFrame:
     return transcripts.select(
         "transcript_id",

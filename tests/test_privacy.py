@@ -6,8 +6,9 @@ import datetime as dt
 
 import pytest
 
+from ledgerlake.jobs import privacy as jobs
 from ledgerlake.plans.policy import table_policy
-from ledgerlake.plans.privacy import mask_table
+from ledgerlake.plans.privacy import mask_table, reidentification_risk
 from ledgerlake.plans.release import guard_problems
 from ledgerlake.plans.sensitivity import UndeclaredColumn
 
@@ -40,3 +41,17 @@ def test_null_meanings(spark):
                                      "interest_rate double, opening_branch_id int, opening_date int")
     assert {(r["column_name"], r["null_type"]) for r in table_policy("products", df).collect()} == {
         ("credit_limit", "structural"), ("expiration_date", "structural"), ("interest_rate", "not_in_source"), ("opening_branch_id", "missing_real")}
+
+
+def test_customers_per_combination_of_traits(spark):
+    # made-up customers; p1 is delivered twice
+    rows = [("p1", "30-39", "CO", "Plus", "Active")] * 2 + [("p2", "30-39", "CO", "Plus", "Active"), ("p3", None, "CO", "Plus", "Active"),
+                                                            ("p4", None, "CO", "Plus", "Active"), ("p5", "30-39", "CO", "plus", "Active")]
+    masked = spark.createDataFrame(rows, "customer_pseudo string, age_bucket string, country_iso2 string, segment string, customer_status string")
+    assert {tuple(r) for r in reidentification_risk(masked, k=2).collect()} == {
+        ("30-39", "CO", "Plus", "Active", 2, False), (None, "CO", "Plus", "Active", 2, False), ("30-39", "CO", "plus", "Active", 1, True)}
+
+
+def test_risk_does_not_depend_on_the_secret(spark, tiny_dir):
+    one, other = (jobs.reidentification_risk(spark, tiny_dir, secret).collect() for secret in ("a made-up key", "another made-up key"))
+    assert set(one) == set(other) and one
