@@ -1,10 +1,11 @@
 """Merge-on-read loads of checked facts: an append-only log of checked deliveries plus a key window.
 
-Each load (an incremental run or a streaming micro-batch) checks only its new raw rows, delivery
-by delivery, and writes them as one partition ``_load=<id>`` of a log table. Re-running a load with
-the same id overwrites only its own partition, so a retried micro-batch leaves the same log. The
-target is :func:`ledgerlake.operators.upsert.apply_deliveries` over the log, which equals applying
-the deliveries one by one in ingestion order, whatever the grouping into loads.
+A delivery is all raw rows with one ``_ingested_at``. Each load (an incremental run or a streaming
+micro-batch) checks whole deliveries and writes them as one partition ``_load=<id>`` of a log table.
+Repeating a load overwrites only its own partition, so a retried micro-batch leaves the same log, and a
+delivery that several loads hold counts as the last of them has it. The target is
+:func:`ledgerlake.operators.upsert.apply_deliveries` over the log, which equals applying the deliveries one
+by one in ingestion order, whatever the grouping into loads.
 """
 
 from __future__ import annotations
@@ -13,11 +14,13 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 from ledgerlake.operators.upsert import apply_deliveries
+from ledgerlake.sources.files import exists
 
 LOAD_COLUMN = "_load"
+DELIVERY = "_ingested_at"
 
 CheckFn = Callable[[DataFrame], DataFrame]
 
@@ -34,39 +37,29 @@ def write_load(checked: DataFrame, log_dir: str, load_id: str) -> None:
     )
 
 
-def read_log(spark: SparkSession, log_dir: str, schema: StructType | None = None) -> DataFrame | None:
-    """The log's rows (without the load column), or None when nothing has been loaded yet."""
-    try:
-        df = spark.read.parquet(log_dir)
-    except Exception as e:  # an absent or empty folder has no schema to infer
-        if "PATH_NOT_FOUND" in str(e) or "UNABLE_TO_INFER_SCHEMA" in str(e):
-            return None
-        raise
-    return df.drop(LOAD_COLUMN)
+def read_log(spark: SparkSession, log_dir: str, schema: StructType) -> DataFrame:
+    """All logged rows with their load; none if nothing has been loaded yet."""
+    full = StructType([*schema.fields]).add(LOAD_COLUMN, StringType())
+    return spark.read.schema(full).parquet(log_dir) if exists(spark, log_dir) else spark.createDataFrame([], full)
 
 
-def target(spark: SparkSession, log_dir: str, key: str) -> DataFrame | None:
-    log = read_log(spark, log_dir)
-    return None if log is None else apply_deliveries(log, key)
+def target(spark: SparkSession, log_dir: str, schema: StructType, key: str) -> DataFrame:
+    """The maintained table: each delivery as its last load has it, applied in order of ingestion."""
+    log = read_log(spark, log_dir, schema)
+    last = log.groupBy(DELIVERY).agg(F.max(LOAD_COLUMN).alias(LOAD_COLUMN))
+    return apply_deliveries(log.join(last, [DELIVERY, LOAD_COLUMN], "left_semi").select(*schema.fieldNames()), key)
 
 
-def incremental_load(spark: SparkSession, raw: DataFrame, check: CheckFn, log_dir: str, load_id: str) -> int:
-    """Check and log raw rows ingested after the latest logged delivery; return the rows written.
+def incremental_load(spark: SparkSession, raw: DataFrame, check: CheckFn, log_dir: str) -> None:
+    """Check and log the raw rows ingested after the latest logged delivery.
 
     Only rows above the log's latest ``_ingested_at`` are read, so the raw scan prunes by that
-    predicate; an empty increment writes nothing.
+    predicate. A new log folder gives a full refresh. A load that failed is repeated under its old id.
     """
-    log = read_log(spark, log_dir)
-    new = raw
-    if log is not None:
-        high = log.agg(F.max("_ingested_at")).first()[0]
-        if high is not None:
-            new = raw.where(F.col("_ingested_at") > F.lit(high))
-    checked = check(new)
-    n = checked.count()
-    if n:
-        write_load(checked, log_dir, load_id)
-    return n
+    latest = read_log(spark, log_dir, check(raw).schema).agg(F.max(DELIVERY)).first()[0]
+    new = raw if latest is None else raw.where(F.col(DELIVERY) > F.lit(latest))
+    if not new.isEmpty():
+        write_load(check(new), log_dir, f"after-{latest:%Y%m%dT%H%M%S%f}" if latest else "after-nothing")
 
 
 def stream_load(
@@ -80,6 +73,10 @@ def stream_load(
 ) -> None:
     """Process every file that has arrived in ``source_dir`` and stop (available-now trigger).
 
+    Rows of one delivery compete with each other, and its files may come in different micro-batches. So a
+    micro-batch only tells which deliveries have news; these are read whole from ``source_dir`` and checked
+    again. Files must stay there until their delivery is complete.
+
     Progress lives in ``checkpoint_dir``: a restart resumes after the last committed micro-batch,
     and a micro-batch replayed after a failure rewrites the same ``_load`` partition. No watermark
     is set, so no row is ever dropped for lateness.
@@ -90,7 +87,12 @@ def stream_load(
     stream = reader.parquet(source_dir)
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        write_load(check(batch), log_dir, f"stream-{batch_id:012d}")
+        first, last = batch.agg(F.min(DELIVERY), F.max(DELIVERY)).first()
+        if first is None:
+            return
+        arrived = batch.sparkSession.read.schema(schema).parquet(source_dir).where(F.col(DELIVERY).between(F.lit(first), F.lit(last)))
+        whole = arrived.join(batch.select(DELIVERY).distinct(), DELIVERY, "left_semi").select(*schema.fieldNames())
+        write_load(check(whole), log_dir, f"stream-{batch_id:012d}")
 
     query = (
         stream.writeStream.foreachBatch(each)
