@@ -2,7 +2,9 @@
 
 Each flag is a left join to the distinct, non-NULL parent keys with a marker column (a "mark
 join"). A NULL child key never matches. Spark's adaptive execution broadcasts the parent keys when
-they are small at run time and otherwise uses a shuffle join that can split a skewed child key.
+they are small at run time and otherwise uses a shuffle join that can split a skewed child key. It splits
+only where both sides are shuffled right before the join. A plain equality would reuse the shuffle of the
+``distinct`` below it; the NULL-safe one asks for a new shuffle, of the parent keys alone.
 """
 
 from __future__ import annotations
@@ -19,7 +21,7 @@ def with_member(child: DataFrame, child_col: str | Column, parent: DataFrame, pa
     """Add boolean ``name``: whether the child key occurs among the parent keys (NULL key: false)."""
     keys = distinct_keys(parent, parent_col).withColumnRenamed("_pk", f"_pk_{name}").withColumn(f"_hit_{name}", F.lit(True))
     ck = F.col(child_col) if isinstance(child_col, str) else child_col
-    joined = child.join(keys, ck == F.col(f"_pk_{name}"), "left")
+    joined = child.join(keys, ck.eqNullSafe(F.col(f"_pk_{name}")), "left")
     return joined.withColumn(name, F.coalesce(F.col(f"_hit_{name}"), F.lit(False))).drop(f"_pk_{name}", f"_hit_{name}")
 
 

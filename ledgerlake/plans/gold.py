@@ -71,7 +71,10 @@ def customer_transactions(transactions: DataFrame) -> DataFrame:
 
 
 def customer_cases(cases: DataFrame, complaints: DataFrame, closes: DataFrame) -> DataFrame:
-    """Each case with its complaint's status and claim and its close (a repeated match repeats the case)."""
+    """Each case with its complaint's status and claim and its close (a repeated match repeats the case).
+
+    Most cases have no complaint; they skip that join, where they would all share one key.
+    """
     k = complaints.select(
         c("complaint_id").alias("_kid"),
         c("status").alias("complaint_status"),
@@ -83,7 +86,9 @@ def customer_cases(cases: DataFrame, complaints: DataFrame, closes: DataFrame) -
         c("description").alias("complaint_description"),
     )
     cc = closes.select(c("case_id").alias("_ccid"), "closed_at", "resolved", "resolution_code", "csat")
-    j = cases.join(k, c("complaint_id") == c("_kid"), "left").join(cc, c("case_id") == c("_ccid"), "left")
+    complained = cases.where(c("complaint_id").isNotNull()).join(k, c("complaint_id") == c("_kid"), "left")
+    told = complained.unionByName(cases.where(c("complaint_id").isNull()), allowMissingColumns=True)
+    j = told.join(cc, c("case_id") == c("_ccid"), "left")
     return j.select(*CASE_READ_COLUMNS)
 
 
