@@ -60,3 +60,7 @@ def fx_exposure_monthly(spark: SparkSession, raw_dir: str) -> DataFrame:
 def agent_workload_monthly(spark: SparkSession, raw_dir: str) -> DataFrame:
     lk = lake(spark, raw_dir)
     return G.agent_workload_monthly(lk.interactions, lk.surveys, lk.service_agents)
+
+
+def repeat_contacts_monthly(spark: SparkSession, raw_dir: str, days: int = 7) -> DataFrame:
+    return G.repeat_contacts_monthly(lake(spark, raw_dir).interactions, days)

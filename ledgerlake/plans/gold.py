@@ -327,3 +327,27 @@ def fx_exposure_monthly(transactions: DataFrame, customers: DataFrame) -> DataFr
         F.sum(F.when(src == "derived_fx", c("amount_usd"))).cast("decimal(38,2)").alias("amount_usd_derived_fx"),
         F.count_if(src == "unavailable").alias("unconverted_transactions"),
     )
+
+
+def repeat_contacts_monthly(interactions: DataFrame, days: int = 7) -> DataFrame:
+    """Monthly share of customer contacts solved at the first contact, per reason.
+
+    A contact counts as repeated if its customer contacts the bank again on the same matter within ``days``,
+    even in the next month; contacts at the same moment do not repeat each other. Calls made by the bank are left
+    out. The next contact can only lie in the same stretch of ``days`` or the one after, so moments are compared
+    inside one stretch and with the first moment of the next: no task needs a customer's whole history.
+    """
+    who = ["customer_id", "reason_category"]
+    contacts = interactions.where(c("customer_id").isNotNull() & ~c("interaction_type").eqNullSafe("Outbound Call"))
+    moments = contacts.groupBy(*who, "interaction_ts").agg(F.count("*").alias("n"), F.count_if("was_resolved").alias("solved")).withColumn(
+        "stretch", F.floor(F.datediff("interaction_ts", F.lit("1970-01-01")) / days))
+    following = moments.groupBy(c("customer_id").alias("_customer"), c("reason_category").alias("_reason"), (c("stretch") - 1).alias("_stretch")).agg(
+        F.min("interaction_ts").alias("_first"))
+    later = F.lead("interaction_ts").over(Window.partitionBy(*who, "stretch").orderBy("interaction_ts"))
+    known = moments.withColumn("later", later).join(
+        following, (c("customer_id") == c("_customer")) & c("reason_category").eqNullSafe(c("_reason")) & (c("stretch") == c("_stretch")), "left")
+    again = F.coalesce(F.coalesce("later", "_first") <= c("interaction_ts") + F.make_dt_interval(F.lit(days)), F.lit(False))
+    monthly = known.groupBy(_month("interaction_ts"), "reason_category").agg(
+        F.sum("n").alias("contacts"), F.sum("solved").alias("resolved"), F.sum(F.when(again, c("n")).otherwise(0)).alias("repeated"),
+        F.sum(F.when(again, 0).otherwise(c("solved"))).alias("resolved_first"))
+    return monthly.withColumn("first_contact_rate", c("resolved_first") / c("contacts"))
