@@ -4,6 +4,7 @@ Shingles are hashed into groups, and a document becomes the point of its counts
 found through cells: the groups fall into more blocks than two similar documents can differ in, so
 such documents agree on every count of at least one block, and share its cell. Inside a cell the summed
 minima of two points bound the overlap of their documents. What survives is compared shingle by shingle.
+Larger sets are counted in more groups: in a fixed number, the counts of all long texts look alike.
 
 Documents with equal shingle sets are one node throughout. Points and sets are compared in blocks of
 bounded size, and a comparison is left out where both sides are already connected, so large groups of
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 from ledgerlake.llm.shared import WordMemo, connected_components, documents, releasing
 from ledgerlake.operators.checkpoints import settle
 
-GROUPS = 64
+GROUPS, MOST_GROUPS = 64, 4096
 MIX = np.uint64(0x9E3779B97F4A7C15)
 FOLD = np.uint64(0xD6E8FEB86659FD93)
 WORDS = WordMemo(xxhash.xxh3_64_intdigest)
@@ -81,7 +82,17 @@ def count_cells(found: np.ndarray, percent: int) -> np.ndarray:
     return np.concatenate(cells) if cells else np.zeros(0, np.uint64)
 
 
-def signatures(docs: DataFrame, size: int) -> DataFrame:
+def groups_of(n: int, percent: int) -> int:
+    """Groups in which a set of ``n`` is counted, a power of two.
+
+    Counts of unrelated sets with a mean of ``m`` per group overlap in about 1 - 0.56 / sqrt(m) of their sum.
+    The mean is kept at half of what would bring that up to the overlap of similar sets.
+    """
+    mean = (100 + percent) ** 2 / (6 * (100 - percent) ** 2)
+    return min(max(GROUPS, 1 << int(n / mean).bit_length()), MOST_GROUPS)
+
+
+def signatures(docs: DataFrame, size: int, percent: int) -> DataFrame:
     """Per row: ``doc_key``, ``n_shingles``, ``node`` (digest of the set) and ``point`` (its count vector)."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -91,7 +102,8 @@ def signatures(docs: DataFrame, size: int) -> DataFrame:
                 found = shingles(text.as_py(), size)
                 counts.append(len(found))
                 nodes.append(digest(found))
-                points.append(np.minimum(np.bincount((found % np.uint64(GROUPS)).astype(np.int64), minlength=GROUPS), 255).astype(np.uint8).tobytes())
+                groups = groups_of(len(found), percent)
+                points.append(np.minimum(np.bincount((found % np.uint64(groups)).astype(np.int64), minlength=groups), 255).astype(np.uint8).tobytes())
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(counts, pa.int64()), pa.array(nodes, pa.int64()), pa.array(points, pa.binary())],
                 names=["doc_key", "n_shingles", "node", "point"])
@@ -155,19 +167,19 @@ def shared_cells(cells: DataFrame) -> DataFrame:
     return cells.repartition("cell").sortWithinPartitions("cell", "node").mapInArrow(releasing(keep), "cell long, node long")
 
 
-def connecting_pairs(members: DataFrame, group: str, block: int, percent: int, texts: DataFrame | None = None, size: int = 0) -> DataFrame:
+def connecting_pairs(members: DataFrame, group: str, block: int, percent: int, nodes: DataFrame, texts: DataFrame | None = None, size: int = 0) -> DataFrame:
     """Pairs of nodes (``a``, ``b``) that connect all similar members of each group.
 
-    ``members`` has ``group``, ``node``, ``n_shingles``, ``point`` and, if ``texts`` are to be compared, their
-    ``doc_key``; else the points' bound decides. A group larger than ``block`` is compared block by block,
-    each two blocks in a place of their own.
+    ``members`` has ``group`` and ``node``, and ``nodes`` the ``n_shingles`` and ``point`` of each node and, if
+    ``texts`` are to be compared, their ``doc_key``; else the points' bound decides. A group larger than
+    ``block`` is compared block by block, each two blocks in a place of their own.
     """
     parts = F.ceil(F.count("*").over(Window.partitionBy(group)) / block)
     other = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
-    dealt = (members.withColumn("parts", parts).withColumn("part", F.pmod(F.xxhash64("node"), F.col("parts")))
+    dealt = (members.select(group, "node").withColumn("parts", parts).withColumn("part", F.pmod(F.xxhash64("node"), F.col("parts")))
              .select("*", other.alias("other"))
              .withColumn("place", F.struct(F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high")))
-             .withColumn("place", F.xxhash64(group, "place")))
+             .select("node", F.xxhash64(group, "place").alias("place")).join(nodes, "node"))
     columns = ["place", "node", "n_shingles", "point"]
     if texts is not None:
         dealt, columns = dealt.join(texts, "doc_key"), [*columns, "text"]
@@ -185,19 +197,46 @@ def connecting_pairs(members: DataFrame, group: str, block: int, percent: int, t
         if rest is not None and rest.num_rows:
             yield compare(rest, percent, size)
 
-    return (dealt.select(columns).repartition("place").sortWithinPartitions("place")
+    return (dealt.select(columns).repartition("place").sortWithinPartitions("place", "n_shingles")
             .mapInArrow(releasing(connect), "a long, b long").distinct())
 
 
+class Points:
+    """Count vectors of rows; two of them meet in the groups of the coarser one."""
+
+    def __init__(self, points: list[bytes], n: np.ndarray):
+        self.groups = np.fromiter(map(len, points), np.int64, len(points))
+        own = {int(groups): np.flatnonzero(self.groups == groups) for groups in np.unique(self.groups)}
+        counts = {groups: np.frombuffer(b"".join([points[i] for i in rows]), np.uint8).reshape(-1, groups) for groups, rows in own.items()}
+        self.beyond = np.zeros(len(points), np.int64)  # counts above a point's range
+        self.levels = {}
+        for groups, rows in own.items():
+            self.beyond[rows] = np.maximum(n[rows] - counts[groups].sum(1, dtype=np.int64), 0)
+            finer = [g for g in own if g >= groups]
+            row_at = np.zeros(len(points), np.int64)
+            row_at[np.concatenate([own[g] for g in finer])] = np.arange(sum(len(own[g]) for g in finer))
+            self.levels[groups] = row_at, np.concatenate([counts[g].reshape(-1, g // groups, groups).sum(1, dtype=np.uint16) for g in finer])
+
+    def overlap(self, i: np.ndarray, j: np.ndarray) -> np.ndarray:
+        """The most shingles that rows ``i`` and ``j`` can have in common."""
+        shared = self.beyond[i] + self.beyond[j]
+        groups = np.minimum(self.groups[i], self.groups[j])
+        for level, (row_at, counts) in self.levels.items():
+            of_level = np.flatnonzero(groups == level)
+            for some in np.array_split(of_level, len(of_level) * level // 4_000_000 + 1):
+                shared[some] += np.minimum(counts[row_at[i[some]]], counts[row_at[j[some]]]).sum(1, dtype=np.int64)
+        return shared
+
+
 def compare(table: pa.Table, percent: int, size: int = 0) -> pa.RecordBatch:
     """Connecting pairs among rows of the same place, each row against the next, the one after it and so on.
 
-    With a shingle ``size``, pairs within the bound are compared by their texts.
+    The rows of a place come in order of ``n_shingles``. With a shingle ``size``, pairs within the bound are
+    compared by their texts.
     """
     table = table.combine_chunks()
     place, node, n = (table[c].to_numpy() for c in ("place", "node", "n_shingles"))
-    points = np.frombuffer(b"".join(table["point"].to_pylist()), np.uint8).reshape(-1, GROUPS)
-    beyond = n - points.sum(1, dtype=np.int64)  # counts above a point's range
+    points = Points(table["point"].to_pylist(), n)
     sets: dict[int, np.ndarray] = {}
 
     def own(i: int) -> np.ndarray:
@@ -211,15 +250,13 @@ def compare(table: pa.Table, percent: int, size: int = 0) -> pa.RecordBatch:
     left, pairs, step = root, [], 1
     while True:
         left = left[left + step < ends[left]]
+        left = left[100 * n[left] >= percent * n[left + step]]  # else all further ones are too large as well
         if not len(left):
             break
         for i in np.array_split(left, len(left) // 50_000 + 1):
             i = i[root[i] != root[i + step]]
             j = i + step
-            fits = 100 * np.minimum(n[i], n[j]) >= percent * np.maximum(n[i], n[j])
-            i, j = i[fits], j[fits]
-            bound = np.minimum(points[i], points[j]).sum(1, dtype=np.int64) + np.minimum(beyond[i], beyond[j])
-            fits = (100 + percent) * bound >= percent * (n[i] + n[j])
+            fits = (100 + percent) * points.overlap(i, j) >= percent * (n[i] + n[j])
             i, j = i[fits], j[fits]
             if size and len(i):
                 fits = np.fromiter((similar(own(int(x)), own(int(y)), percent) for x, y in zip(i, j)), bool, len(i))
@@ -264,13 +301,12 @@ def join_similar(docs: DataFrame, percent: int = 80, shingle_words: int = 5, id_
     if not 50 < percent < 100:
         raise ValueError("percent must lie between 50 and 100")
     docs = docs.select(F.col(id_col).alias("doc_key"), F.col(text_col).cast("string").alias("text"))
-    signed = settle(signatures(docs, shingle_words))
+    signed = settle(signatures(docs, shingle_words, percent))
     nodes = (signed.where("n_shingles > 0").groupBy("node")
              .agg(F.min("doc_key").alias("doc_key"), F.first("n_shingles").alias("n_shingles"), F.first("point").alias("point")))
-    shared = shared_cells(all_cells(docs, shingle_words, percent)).join(nodes.drop("doc_key"), "node")
-    close = settle(connecting_pairs(shared, "cell", 2048, percent))
-    families = connected_components(close).withColumnRenamed("root", "family").join(nodes.where("doc_key is not null"), "node")
-    links = settle(connecting_pairs(families, "family", 2048, percent, docs, shingle_words))
+    close = settle(connecting_pairs(shared_cells(all_cells(docs, shingle_words, percent)), "cell", 2048, percent, nodes))
+    families = connected_components(close).withColumnRenamed("root", "family")
+    links = settle(connecting_pairs(families, "family", 2048, percent, nodes, docs, shingle_words))
     rows = signed.select("doc_key", "n_shingles", "node").join(connected_components(links), "node", "left")
     rows = rows.withColumn("root", F.coalesce("root", "node"))
     firsts = rows.where("n_shingles > 0").groupBy("root").agg(F.min("doc_key").alias("first_doc"))

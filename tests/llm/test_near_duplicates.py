@@ -71,3 +71,21 @@ def test_comparisons_connect_a_chain_of_similar_texts():
                       "point": [b"\x02" * N.GROUPS] * 40, "text": texts})
     pairs = [(nodes.index(a), nodes.index(b)) for a, b in zip(*N.compare(table, 85, 1).to_pydict().values())]
     assert all(abs(a - b) <= 8 for a, b in pairs) and len(pairs) >= 39
+
+
+def test_counts_tell_long_unrelated_texts_apart_and_never_hide_an_overlap():
+    chance = np.random.default_rng(4)
+    for percent in (80, 85):
+        sets = [np.unique(chance.integers(0, 2**63, n).astype(np.uint64)) for n in (300, 900, 3000, 3300, 12_000, 12_500)]
+        sets += [np.concatenate([own[len(own) // 12:], chance.integers(0, 2**63, len(own) // 12).astype(np.uint64)]) for own in sets]
+        points = []
+        for own in sets:
+            groups = N.groups_of(len(own), percent)
+            points.append(np.bincount((own % np.uint64(groups)).astype(np.int64), minlength=groups).astype(np.uint8).tobytes())
+        n = np.array([len(own) for own in sets])
+        i, j = (k.ravel() for k in np.meshgrid(range(len(sets)), range(len(sets))))
+        most = N.Points(points, n).overlap(i, j)
+        common = np.array([len(np.intersect1d(sets[a], sets[b])) for a, b in zip(i, j)])
+        assert (most >= common).all()
+        long = (n[i] > 2000) & (n[j] > 2000) & (common == 0)
+        assert ((100 + percent) * most[long] < percent * (n[i] + n[j])[long]).all()
