@@ -27,8 +27,12 @@ def words(text: Column) -> Column:
 
 
 def seeds(texts: DataFrame) -> DataFrame:
-    """One row per word position of ``words``, with the hash of each mask laid there (``seed_0``, ..)."""
-    placed = texts.where(F.size("words") >= WINDOW).withColumn(
+    """One row per word position of ``words``, with the hash of each mask laid there (``seed_0``, ..).
+
+    ``padded`` has the words between as many NULLs as :func:`around` looks beyond them.
+    """
+    beyond = F.array_repeat(F.lit(None).cast("string"), WINDOW - 1)
+    placed = texts.where(F.size("words") >= WINDOW).withColumn("padded", F.concat(beyond, "words", beyond)).withColumn(
         "place", F.explode(F.sequence(F.lit(0), F.size("words") - min(map(max, MASKS)) - 1)))
     hashes = [F.xxhash64(F.lit(number), *(F.get("words", F.col("place") + at) for at in mask)).alias(f"seed_{number}")
               for number, mask in enumerate(MASKS)]
@@ -36,8 +40,12 @@ def seeds(texts: DataFrame) -> DataFrame:
 
 
 def around(place: Column) -> Column:
-    """The words of all windows that hold the one at ``place``; NULL beyond the text."""
-    return F.transform(F.sequence(F.lit(1 - WINDOW), F.lit(WINDOW - 1)), lambda at: F.get("words", place + at))
+    """The words of all windows that hold the one at ``place``; NULL beyond the text.
+
+    A slice compiles into the same step as the explosion of places. A lambda would not, and every place that
+    passes the bitmap would wait for it in memory with a copy of the whole text.
+    """
+    return F.slice("padded", place + 1, 2 * WINDOW - 1)
 
 
 def bits(seed: Column) -> tuple[tuple[Column, Column], ...]:

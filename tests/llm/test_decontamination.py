@@ -22,3 +22,12 @@ def test_leaks_with_replaced_words_are_found_and_clean_texts_stay(spark):
     assert found == {n: (2, 13), n + 1: (2, 11)}
     assert D.find_leaks(corpus(spark, texts), benchmark.limit(0)).count() == 0
     assert D.find_leaks(corpus(spark, texts).limit(0), benchmark).count() == 0
+
+
+def test_long_text_full_of_passages_needs_little_memory(spark):
+    """With a copy of the text per passage it would take gigabytes."""
+    item = prose(11, 400, 10_000)
+    text = " ".join(item * 40)
+    benchmark = spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")
+    found = D.find_leaks(corpus(spark, [text]), benchmark).collect()
+    assert [(row["doc_id"], row["item_id"], row["n_equal"]) for row in found] == [(0, 1, 13)] and found[0]["n_places"] > 15_000
