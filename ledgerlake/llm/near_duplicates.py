@@ -168,7 +168,7 @@ def shared_cells(cells: DataFrame) -> DataFrame:
 
 
 def connecting_pairs(members: DataFrame, group: str, block: int, percent: int, nodes: DataFrame, texts: DataFrame | None = None, size: int = 0) -> DataFrame:
-    """Pairs of nodes (``a``, ``b``) that connect all similar members of each group.
+    """Pairs of nodes (``a``, ``b``) that connect all similar members of each group, directly or through others.
 
     ``members`` has ``group`` and ``node``, and ``nodes`` the ``n_shingles`` and ``point`` of each node and, if
     ``texts`` are to be compared, their ``doc_key``; else the points' bound decides. A group larger than
@@ -193,9 +193,9 @@ def connecting_pairs(members: DataFrame, group: str, block: int, percent: int, n
             last = int(np.searchsorted(places == places[-1], True)) if len(places) else 0
             rest = table.slice(last)
             if last:
-                yield compare(table.slice(0, last), percent, size)
+                yield stars(compare(table.slice(0, last), percent, size))
         if rest is not None and rest.num_rows:
-            yield compare(rest, percent, size)
+            yield stars(compare(rest, percent, size))
 
     return (dealt.select(columns).repartition("place").sortWithinPartitions("place", "n_shingles")
             .mapInArrow(releasing(connect), "a long, b long").distinct())
@@ -269,6 +269,14 @@ def compare(table: pa.Table, percent: int, size: int = 0) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], names=["a", "b"])
 
 
+def stars(pairs: pa.RecordBatch) -> pa.RecordBatch:
+    """Pairs that tie each node to the smallest one of its component; long chains would take many more rounds to follow."""
+    nodes, at = np.unique(np.concatenate([pairs["a"].to_numpy(), pairs["b"].to_numpy()]), return_inverse=True)
+    root = merged(np.arange(len(nodes)), at[:pairs.num_rows], at[pairs.num_rows:])
+    tied = np.flatnonzero(root != np.arange(len(nodes)))
+    return pa.RecordBatch.from_arrays([pa.array(nodes[root[tied]]), pa.array(nodes[tied])], names=["a", "b"])
+
+
 def merged(root: np.ndarray, i: np.ndarray, j: np.ndarray) -> np.ndarray:
     """Roots after connecting rows ``i`` and ``j``; the smallest row of a component is its root."""
     while True:

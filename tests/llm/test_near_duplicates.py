@@ -89,3 +89,10 @@ def test_counts_tell_long_unrelated_texts_apart_and_never_hide_an_overlap():
         assert (most >= common).all()
         long = (n[i] > 2000) & (n[j] > 2000) & (common == 0)
         assert ((100 + percent) * most[long] < percent * (n[i] + n[j])[long]).all()
+
+
+def test_a_chain_of_links_becomes_a_star():
+    order = np.random.default_rng(6).permutation(500)
+    links = pa.RecordBatch.from_arrays([pa.array(np.minimum(order[1:], order[:-1])), pa.array(np.maximum(order[1:], order[:-1]))], names=["a", "b"])
+    assert sorted(zip(*N.stars(links).to_pydict().values())) == [(0, node) for node in range(1, 500)]
+    assert N.stars(links.slice(0, 0)).num_rows == 0
