@@ -11,7 +11,7 @@ import secrets
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlake.jobs import cases, release
-from ledgerlake.jobs.lakes import lake
+from ledgerlake.jobs.lakes import lake, schemas_only
 from ledgerlake.plans import governance as G
 from ledgerlake.plans import privacy as P
 from ledgerlake.plans.build import BUILD_ORDER
@@ -22,12 +22,12 @@ CANONICAL = "canonical"
 
 
 def inventory_tables(spark: SparkSession, raw_dir: str) -> dict[tuple[str, str], DataFrame]:
-    lk = lake(spark, raw_dir)
-    tables = {(SILVER, name): getattr(lk, attr) for name, attr in BUILD_ORDER}
-    tables[(CANONICAL, "canonical_cases")] = cases.canonical_cases(spark, raw_dir)
-    tables[(CANONICAL, "canonical_case_closes")] = cases.canonical_case_closes(spark, raw_dir)
-    tables[(CANONICAL, "canonical_routing_steps")] = cases.canonical_routing_steps(spark, raw_dir)
-    tables.update(release.release_tables(spark, raw_dir, secrets.token_hex(16)))
+    with schemas_only(spark, raw_dir) as lk:
+        tables = {(SILVER, name): getattr(lk, attr) for name, attr in BUILD_ORDER}
+        tables[(CANONICAL, "canonical_cases")] = cases.canonical_cases(spark, raw_dir)
+        tables[(CANONICAL, "canonical_case_closes")] = cases.canonical_case_closes(spark, raw_dir)
+        tables[(CANONICAL, "canonical_routing_steps")] = cases.canonical_routing_steps(spark, raw_dir)
+        tables.update(release.release_tables(spark, raw_dir, secrets.token_hex(16)))
     return tables
 
 
@@ -44,4 +44,5 @@ def data_dictionary(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def release_guards(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return G.release_guards(spark, release.release_tables(spark, raw_dir, secrets.token_hex(16)))
+    with schemas_only(spark, raw_dir):
+        return G.release_guards(spark, release.release_tables(spark, raw_dir, secrets.token_hex(16)))

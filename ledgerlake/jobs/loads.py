@@ -31,7 +31,7 @@ def _load(spark: SparkSession, raw_dir: str, table: str, key: str, log_dir: str
     log_dir = log_dir or f"{shared_folder(spark)}/{table}-{uuid.uuid4().hex}"
     raw, check = BankLake(spark, raw_dir.rstrip("/")).raw(table), delivery_check(spark, raw_dir, table)
     L.incremental_load(spark, raw, check, log_dir)
-    return L.target(spark, log_dir, check(raw).schema, key)
+    return L.target(spark, log_dir, check(raw.limit(0)).schema, key)
 
 
 def transactions_incremental_load(spark: SparkSession, raw_dir: str, log_dir: str | None = None) -> DataFrame:
@@ -51,7 +51,7 @@ def _stream(spark: SparkSession, raw_dir: str, table: str, key: str, arrivals_di
             files_per_batch: int | None) -> DataFrame:
     raw, check = BankLake(spark, raw_dir.rstrip("/")).raw(table), delivery_check(spark, raw_dir, table)
     L.stream_load(spark, arrivals_dir, raw.schema, check, log_dir, checkpoint_dir, files_per_batch)
-    return L.target(spark, log_dir, check(raw).schema, key)
+    return L.target(spark, log_dir, check(raw.limit(0)).schema, key)
 
 
 def stream_transactions(spark: SparkSession, raw_dir: str, arrivals_dir: str, log_dir: str, checkpoint_dir: str,
