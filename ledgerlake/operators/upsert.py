@@ -12,15 +12,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerlake.operators.dedup import split_repeated
+
 
 def apply_deliveries(rows: DataFrame, key: str, delivery: str = "_ingested_at") -> DataFrame:
     """Final target after applying all deliveries in ``rows`` (each row tagged with its delivery).
 
     Rows with a NULL key never delete anything and are kept apart from the window, so a large
-    NULL group never lands in one task.
+    NULL group never lands in one task. Neither do rows whose key comes only once.
     """
     k = F.col(key)
-    keyed = rows.where(k.isNotNull())
+    once, repeated = split_repeated(rows.where(k.isNotNull()), [key])
     latest = F.max(delivery).over(Window.partitionBy(key))
-    kept = keyed.withColumn("_latest", latest).where(F.col(delivery) == F.col("_latest")).drop("_latest")
+    kept = repeated.withColumn("_latest", latest).where(F.col(delivery) == F.col("_latest")).drop("_latest")
+    if once is not None:
+        kept = kept.unionByName(once.where(F.col(delivery).isNotNull()))
     return kept.unionByName(rows.where(k.isNull()))
