@@ -57,6 +57,21 @@ def test_a_delivery_split_over_micro_batches_is_checked_whole(spark, scratch_dir
     assert sorted((r["id"], r["value"], r["valid"]) for r in got) == [("a", 1, False), ("a", 3, True), ("b", 1, False), ("b", 2, True), ("c", 1, True)]
 
 
+def test_a_delivery_in_many_micro_batches_is_checked_once(spark, scratch_dir):
+    arrivals, log, progress = (f"{scratch_dir}/{name}" for name in ("arrivals", "log", "progress"))
+    for value in range(4):
+        delivered(spark, 1, ("a", value)).coalesce(1).write.mode("append").parquet(arrivals)
+    checked = []
+
+    def check(raw):
+        checked.append(raw.count())
+        return keyed_check(raw)
+
+    L.stream_load(spark, arrivals, spark.createDataFrame([], SCHEMA).schema, check, log, progress, 1)
+    L.stream_load(spark, arrivals, spark.createDataFrame([], SCHEMA).schema, check, log, progress, 1)
+    assert checked == [4]
+
+
 def test_an_empty_table_gives_an_empty_target(spark, scratch_dir):
     nothing = spark.createDataFrame([], SCHEMA)
     L.incremental_load(spark, nothing, keyed_check, f"{scratch_dir}/log")
