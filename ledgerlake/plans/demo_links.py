@@ -9,16 +9,17 @@ links as serving one requester after the other.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.operators.checkpoints import settle
+from ledgerlake.operators.sizing import MAX_BROADCAST_KEYS, broadcast_if_bounded
 
 c = F.col
 
 CORE_TYPES = ("credit_card", "debit_card", "checking_account", "savings_account")
 MIN_TRANSACTIONS = 20
-SLICES = 32  # parts of the candidates that are searched side by side
+LEAST_PARTS, PART_ROWS = 32, 1000  # parts of the candidates that are searched side by side, and about how many each holds
 
 
 def link_candidates(profile: DataFrame, products: DataFrame, transactions: DataFrame, digital: DataFrame,
@@ -58,22 +59,36 @@ def _pools(candidates: DataFrame) -> DataFrame:
     """Eligible candidates by what they can serve: ``pt`` (Portuguese sample cases), ``case`` (any) or ``none``."""
     eligible = candidates.where((c("active_core_products") >= 1) & (c("transactions") >= MIN_TRANSACTIONS))
     pools = F.array_compact(F.array(F.when(c("e0_pt_cases") > 0, "pt"), F.when(c("e0_cases") > 0, "case").otherwise("none")))
-    return eligible.select("customer_id", "country_iso2", F.explode(pools).alias("pool"),
-                           F.pmod(F.xxhash64("customer_id"), F.lit(SLICES)).cast("int").alias("slice")).repartition(SLICES, "slice")
+    return eligible.select("customer_id", "country_iso2", F.explode(pools).alias("pool"))
 
 
-def _claim(asks: DataFrame, pools: DataFrame) -> DataFrame:
+def _offers(searching: DataFrame, pools: DataFrame, parts: int) -> DataFrame:
+    """The best free candidate of each part of a pool for each requester that searches there.
+
+    Every pair has to be hashed, but a part's candidates come as one array, so no row is made per pair.
+    """
+    part = F.pmod(F.xxhash64("customer_id"), F.lit(parts)).alias("part")
+    members = pools.select("*", part).repartition(parts, "part").groupBy("pool", "country_iso2", "part").agg(
+        F.collect_list(F.struct("customer_id", "holder")).alias("members"))
+
+    def offer(member: Column) -> Column:
+        digest = F.sha2(F.concat_ws("|", "requester_id", member["customer_id"]), 256)
+        free = member["holder"].isNull() | (member["holder"] > c("requester_id"))
+        return F.when(free, F.struct(digest.alias("digest"), member["customer_id"].alias("customer_id")))
+
+    same_country = F.coalesce(c("country_iso2") == c("country"), F.lit(False))
+    return members.join(searching, "pool").where(same_country == c("same_country")).select(
+        "requester_id", F.array_min(F.transform("members", offer)).alias("offer"))
+
+
+def _claim(asks: DataFrame, pools: DataFrame, parts: int) -> DataFrame:
     """One round: who has no customer claims the best one that no lower id holds, or turns to its next choice."""
     held = asks.where("customer_id is not null").select("customer_id", c("requester_id").alias("holder"))
     searching = asks.where("customer_id is null and choice < choices").select(
         "requester_id", "country", (c("choice") % 2 == 0).alias("same_country"),
-        F.when(c("choices") == 2, "pt").when(c("choice") < 2, "case").otherwise("none").alias("pool"),
-        F.explode(F.sequence(F.lit(0), F.lit(SLICES - 1))).alias("slice"))
-    open_to = (F.coalesce(c("country_iso2") == c("country"), F.lit(False)) == c("same_country")) & (
-        c("holder").isNull() | (c("holder") > c("requester_id")))
-    digest = F.sha2(F.concat_ws("|", "requester_id", "customer_id"), 256)
-    best = pools.join(held, "customer_id", "left").join(searching, ["pool", "slice"]).where(open_to).groupBy(
-        "requester_id").agg(F.min(F.struct(digest.alias("digest"), "customer_id"))["customer_id"].alias("claimed"))
+        F.when(c("choices") == 2, "pt").when(c("choice") < 2, "case").otherwise("none").alias("pool"))
+    offers = _offers(broadcast_if_bounded(searching, MAX_BROADCAST_KEYS), pools.join(held, "customer_id", "left"), parts)
+    best = offers.groupBy("requester_id").agg(F.min("offer")["customer_id"].alias("claimed"))
     claims = asks.join(best, "requester_id", "left").select(
         "requester_id", "country", "choices", F.coalesce("customer_id", "claimed").alias("customer_id"),
         (c("choice") + F.coalesce("customer_id", "claimed").isNull().cast("int")).alias("choice"))
@@ -95,8 +110,9 @@ def link_assign(requesters: DataFrame, candidates: DataFrame) -> DataFrame:
         "requester_id", "country", F.when(portuguese, 2).otherwise(4).alias("choices"), F.lit(0).alias("choice"),
         F.lit(None).cast("string").alias("customer_id")))
     pools = settle(_pools(candidates))
+    parts = max(LEAST_PARTS, pools.count() // PART_ROWS)
     while not asks.where("customer_id is null and choice < choices").isEmpty():
-        asks = settle(_claim(asks, pools))
+        asks = settle(_claim(asks, pools, parts))
     unserved = asks.where("customer_id is null").select("requester_id")
     if missing := unserved.count():
         some = [row["requester_id"] for row in unserved.orderBy("requester_id").limit(5).collect()]

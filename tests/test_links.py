@@ -7,7 +7,7 @@ import random
 
 import pytest
 
-from ledgerlake.plans.demo_links import UnservedRequester, link_assign, link_report
+from ledgerlake.plans.demo_links import UnservedRequester, _offers, link_assign, link_report
 
 CAND_SCHEMA = ("customer_id string, country_iso2 string, active_core_products bigint, transactions bigint, "
                "e0_cases bigint, e0_pt_cases bigint, digital_sessions_90d bigint")
@@ -66,6 +66,18 @@ def test_more_than_a_thousand_requesters_are_served(spark):
     assert {r["requester_id"]: r["customer_id"] for r in got} == brute_force(reqs, cands)
 
 
+def test_no_row_is_made_per_pair_of_requester_and_candidate(spark):
+    pools = spark.range(500).selectExpr("concat('CU', id) as customer_id", "'CO' as country_iso2", "'none' as pool",
+                                        "if(id < 250, 'a', null) as holder")
+    searching = spark.createDataFrame([(f"r{i}", "CO", True, "none") for i in range(3)],  # made-up requesters
+                                      "requester_id string, country string, same_country boolean, pool string")
+    offers = _offers(searching, pools, 4).collect()
+    assert len(offers) == 3 * 4
+    for requester in ("r0", "r1", "r2"):
+        best = min(row["offer"] for row in offers if row["requester_id"] == requester)
+        assert best["customer_id"] == min((f"CU{i}" for i in range(250, 500)), key=lambda cid: hashlib.sha256(f"{requester}|{cid}".encode()).hexdigest())
+
+
 def test_input_order_is_irrelevant(spark):
     rng = random.Random(3)
     cands = _candidates(rng, 120)
