@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructType
 
+from ledgerlake.operators.sizing import few_keys
 from ledgerlake.operators.upsert import apply_deliveries
 from ledgerlake.sources.files import exists
 
@@ -44,10 +45,15 @@ def read_log(spark: SparkSession, log_dir: str, schema: StructType) -> DataFrame
 
 
 def target(spark: SparkSession, log_dir: str, schema: StructType, key: str) -> DataFrame:
-    """The maintained table: each delivery as its last load has it, applied in order of ingestion."""
+    """The maintained table: each delivery as its last load has it, applied in order of ingestion.
+
+    Deliveries are few beside their rows, so they are listed first and the log is not shuffled to find them.
+    """
     log = read_log(spark, log_dir, schema)
     last = log.groupBy(DELIVERY).agg(F.max(LOAD_COLUMN).alias(LOAD_COLUMN))
-    return apply_deliveries(log.join(last, [DELIVERY, LOAD_COLUMN], "left_semi").select(*schema.fieldNames()), key)
+    few = few_keys(last)
+    current = log.join(last if few is None else few, [DELIVERY, LOAD_COLUMN], "left_semi")
+    return apply_deliveries(current.select(*schema.fieldNames()), key)
 
 
 def incremental_load(spark: SparkSession, raw: DataFrame, check: CheckFn, log_dir: str) -> None:

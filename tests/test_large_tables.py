@@ -9,6 +9,7 @@ from ledgerlake.operators import sizing
 from ledgerlake.operators.links import with_parent
 from ledgerlake.operators.upsert import apply_deliveries
 from ledgerlake.plans import silver
+from ledgerlake.streaming import loads
 
 
 @pytest.fixture()
@@ -57,3 +58,13 @@ def test_the_latest_delivery_of_a_key_replaces_all_its_rows(spark, monkeypatch,
     rows = spark.createDataFrame([("a", 1, "old"), ("a", 2, "x"), ("a", 2, "y"), ("b", 1, "z"), (None, 1, "n"), (None, 2, "n")], "id string, day int, text string")
     got = apply_deliveries(rows, "id", "day").collect()
     assert sorted(map(tuple, got), key=str) == sorted([("a", 2, "x"), ("a", 2, "y"), ("b", 1, "z"), (None, 1, "n"), (None, 2, "n")], key=str)
+
+
+def test_the_log_is_not_shuffled_to_find_the_last_load_of_a_delivery(spark, scratch_dir, no_automatic_broadcast):
+    day = F.lit("2026-01-01 06:00:00").cast("timestamp_ntz")
+    for load, ids in (("1", 40), ("2", 60)):
+        loads.write_load(spark.range(ids).select(F.concat(F.lit("k"), "id").alias("id"), day.alias("_ingested_at")), f"{scratch_dir}/log", load)
+    schema = spark.createDataFrame([], "id string, _ingested_at timestamp_ntz").schema
+    table = loads.target(spark, f"{scratch_dir}/log", schema, "id")
+    assert "hashpartitioning(_ingested_at" not in table._jdf.queryExecution().executedPlan().toString()
+    assert table.count() == 60
